@@ -44,6 +44,7 @@ class StepResult:
     rules: list[RuleResult] = field(default_factory=list)
     error: str | None = None
     location: str | None = None
+    null_counts: dict[str, int] = field(default_factory=dict)
 
     @property
     def published(self) -> bool:
@@ -197,17 +198,17 @@ def publish_stored(
     metrics = _metrics_or_aggregate(obs, flagged, metrics_cols)
     results = quality.results_from_metrics(rules, metrics)
     broken = quality.broken_fail_rules(results)
-    for i, col in enumerate(not_null):
-        nulls = int(metrics.get(f"null_{i}") or 0)
+    null_counts = {col: int(metrics.get(f"null_{i}") or 0) for i, col in enumerate(not_null)}
+    for i, (col, nulls) in enumerate(null_counts.items()):
         if nulls:
             broken.append(RuleResult(len(rules) + i, f"{col} NOT NULL", quality.EXPECT_OR_FAIL, 0, nulls))
     if broken:
         files.delete_own_directory(ws.spark, location)
-        return StepResult(FAILED, None, results, str(quality.RuleViolation(broken, name)))
+        return StepResult(FAILED, None, results, str(quality.RuleViolation(broken, name)), null_counts=null_counts)
 
     point_table(ws, name, location, shaped.schema, comment, not_null)
     rows = int(metrics["rows"]) - int(metrics["dropped"])
-    return StepResult(PUBLISHED, rows, results, location=location)
+    return StepResult(PUBLISHED, rows, results, location=location, null_counts=null_counts)
 
 
 def publish(
