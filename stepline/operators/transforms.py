@@ -59,14 +59,16 @@ def tagged_union(
 def nway_tagged_union(sources: Mapping[str, DataFrame] | Sequence[tuple[str, DataFrame]], tag_column: str = "origin") -> DataFrame:
     """Union any number of sources by name, tagging each row with its source's alias.
 
-    The plan is a single Union of narrow projections: no shuffle, however many
-    sources there are.
+    Columns come in order of first appearance, the tag column last.  The plan
+    is a single Union of narrow projections: no shuffle, however many sources
+    there are.
     """
     items = list(sources.items()) if isinstance(sources, Mapping) else list(sources)
     if not items:
         raise ValueError("a union needs at least one source")
     tagged = [df.withColumn(tag_column, F.lit(alias)) for alias, df in items]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    return out.select(*[F.col(f"`{c}`") for c in out.columns if c != tag_column], tag_column)
 
 
 def key_list(keys: str | Iterable[str] | None) -> list[str]:
