@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepline.jobs.common import FEEDS, config_table, registry_table
-from stepline.plans import audit, config, graph
+from stepline.jobs.common import FEEDS, config_table, open_workspace, registry_table
+from stepline.plans import audit, config, graph, inspect
 
 
 def config_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +81,18 @@ def config_build_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every config problem that must stop a pipeline before anything is written."""
     return audit.config_audit(config_table(spark, data_dir), registry_table(spark, data_dir))
+
+
+def step_output_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns each configured step would publish, from analysis alone."""
+    return inspect.step_output_schemas(open_workspace(spark, data_dir), config_table(spark, data_dir))
+
+
+def rule_condition_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each configured rule is a valid boolean condition over its step's output."""
+    return inspect.rule_condition_validity(open_workspace(spark, data_dir), config_table(spark, data_dir))
+
+
+def declared_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared columns that are missing, extra or of a clashing type in each stored step's result."""
+    return inspect.declared_schema_conformance(open_workspace(spark, data_dir), config_table(spark, data_dir))
