@@ -69,6 +69,9 @@ class FunctionRegistry:
         kwargs = kwargs or {}
         if not isinstance(kwargs, dict):
             raise TypeError(f"arguments of {transformation_id!r} must be a JSON object")
+        unbound = [a for a in entry.source_aliases if a not in source_dfs]
+        if unbound:
+            raise KeyError(f"{transformation_id!r} reads source(s) {unbound} that the step does not bind")
         inspect.signature(entry.fn).bind(source_dfs, **kwargs)
         return entry.fn(source_dfs, **kwargs)
 

@@ -58,7 +58,7 @@ def overwrite_table(ws: Workspace, name: str, df: DataFrame, comment: str | None
     contents until the table is pointed at the new folder.  Returns the table
     as read back by name.
     """
-    from stepline.targets.publish import write_and_swap
+    from stepline.targets.publishing import write_and_swap
 
     write_and_swap(ws, name, df, comment=comment)
     return ws.table(name)

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 
 from stepline.operators import quality
 from stepline.operators.quality import Rule, RuleResult
-from stepline.targets.publish import FAILED, PUBLISHED, StepResult, check_target, point_table, write_and_swap
+from stepline.targets.publishing import FAILED, PUBLISHED, StepResult, check_target, point_table, write_and_swap
 from stepline.workspace import Workspace
 
 METRICS_SCHEMA = "batch_id bigint, position int, rule_name string, action string, passed bigint, failed bigint"

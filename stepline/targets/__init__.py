@@ -1,6 +1,6 @@
 """Targets: temporary views and stored tables or materialized views."""
 
-from stepline.targets.publish import (
+from stepline.targets.publishing import (
     FAILED,
     PUBLISHED,
     StepResult,
