@@ -8,6 +8,13 @@ from stepline.jobs.common import FEEDS, config_table, open_workspace, registry_t
 from stepline.plans import audit, config, graph, inspect
 
 
+def config_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps of the pipeline named by session setting pipeline_id (by default the first id)."""
+    cfg = config_table(spark, data_dir)
+    pipeline_id = spark.conf.get("pipeline_id", None) or cfg.agg({"pipeline_id": "min"}).first()[0]
+    return config.config_steps(config.config_lookup(cfg, pipeline_id))
+
+
 def config_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every step of every pipeline, in order, with the config defaults filled in."""
     return config.config_steps(config_table(spark, data_dir))

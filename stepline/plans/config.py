@@ -36,6 +36,18 @@ def exploded_steps(config: DataFrame) -> DataFrame:
     ).withColumn("step_index", F.col("step_index").cast("int"))
 
 
+def config_lookup(config: DataFrame, pipeline_id: str) -> DataFrame:
+    """The config rows of ``pipeline_id``; raises ``ValueError`` naming the id if there are none.
+
+    The id filter is pushed into the config table's scan; only the existence
+    check (at most one row) comes back to the driver.
+    """
+    rows = config.where(F.col("pipeline_id") == pipeline_id)
+    if not rows.take(1):
+        raise ValueError(f"No pipeline configuration found for pipeline_id={pipeline_id!r}")
+    return rows
+
+
 def config_steps(config: DataFrame) -> DataFrame:
     """One row per step, in list order, with the config defaults filled in.
 

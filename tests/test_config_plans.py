@@ -117,3 +117,10 @@ def test_reversed_list_keeps_dependency_order(spark):
     ])
     got = {(r.pipeline_id, r.step_index): r.run_rank for r in graph.config_step_order(cfg).collect()}
     assert got == {("fwd", 0): 1, ("fwd", 1): 2, ("rev", 0): 2, ("rev", 1): 1}
+
+
+def test_lookup_names_a_missing_id(spark):
+    cfg = make_config(spark, CONFIG_ROWS)
+    assert config.config_lookup(cfg, "p2").count() == 1
+    with pytest.raises(ValueError, match="unknown"):
+        config.config_lookup(cfg, "unknown")
