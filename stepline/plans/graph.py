@@ -31,9 +31,8 @@ def _positions(n: Column) -> Column:
 
 
 def with_step_graph(rows: DataFrame) -> DataFrame:
-    """Add the dependency arrays to every config row with a non-NULL steps list."""
-    g = rows.where(F.col("steps").isNotNull())
-    g = g.withColumn("_n", F.size("steps").cast("int"))
+    """Add the dependency arrays to every config row (NULL steps give empty arrays)."""
+    g = rows.withColumn("_n", F.coalesce(F.size("steps"), F.lit(0)).cast("int"))
     g = g.withColumn("_idx", _positions(F.col("_n")))
     g = g.withColumn("_tnames", F.transform("steps", lambda s: F.lower(s["target"]["fully_qualified_name"])))
     idx, tnames = F.col("_idx"), F.col("_tnames")
