@@ -33,7 +33,7 @@ def open_workspace(spark: SparkSession, data_dir: str, feeds: dict[str, str] | N
     """A fresh workspace whose base tables are the feeds found in ``data_dir``."""
     ws = Workspace.fresh(spark)
     for name, table in (feeds or FEEDS).items():
-        ws.register_base_table(name, table_path(data_dir, table), streamable=(name == ARRIVALS))
+        ws.declare_base_table(name, table_path(data_dir, table), streamable=(name == ARRIVALS))
     return ws
 
 

@@ -18,7 +18,7 @@ from stepline.jobs import rulesets
 
 
 def _call(ws, transformation_id: str, sources: list[dict], kwargs: dict | None) -> DataFrame:
-    ctx = StepContext(ws.spark, ws.table, lambda name: ws.spark.readStream.table(ws.names.table(name)))
+    ctx = StepContext(ws.spark, ws.table, lambda name: ws.spark.readStream.table(ws.base_table(name) or ws.names.table(name)))
     with step_context(ctx):
         return REGISTRY.call(transformation_id, bind_sources(sources, ws.table), kwargs)
 

@@ -61,15 +61,17 @@ def plan_steps(ws: Workspace, row: dict, ranks, registry: FunctionRegistry = REG
         key = name.lower()
         if key in datasets:
             return datasets[key]
-        if key in ws.base_tables:
-            return spark.read.table(ws.base_tables[key])
+        base = ws.base_table(key)
+        if base is not None:
+            return spark.read.table(base)
         raise LookupError(f"source {name!r} is neither a base table nor a target of this pipeline")
 
     def resolve_stream(name: str) -> DataFrame:
         key = name.lower()
-        if key not in ws.base_tables:
+        base = ws.base_table(key)
+        if base is None:
             raise LookupError(f"stream source {name!r} is not a base table")
-        return spark.readStream.table(ws.base_tables[key])
+        return spark.readStream.table(base)
 
     order = step_order(row, ranks)
     for i in range(len(steps)):

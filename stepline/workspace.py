@@ -9,6 +9,7 @@ pipeline runs and that any step may read.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass, field
 
@@ -39,6 +40,8 @@ class Workspace:
     root: str
     names: NameMap = field(default_factory=NameMap)
     base_tables: dict[str, str] = field(default_factory=dict)
+    _pending: dict[str, tuple[str, str, bool]] = field(default_factory=dict, repr=False)
+    _lock: threading.RLock = field(default_factory=threading.RLock, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str | None = None, catalogs: dict[str, str] | None = None) -> "Workspace":
@@ -50,6 +53,7 @@ class Workspace:
 
     def isolated(self, label: str) -> "Workspace":
         """A child workspace with the same base tables but separate target databases."""
+        self.register_pending()
         tag = uuid.uuid4().hex[:8]
         names = NameMap(catalogs=self.names.catalogs, schema_prefix=f"{self.names.schema_prefix}{tag}_")
         child = Workspace(self.spark, f"{self.root}/{label}-{tag}", names, dict(self.base_tables))
@@ -60,6 +64,26 @@ class Workspace:
     def ensure_database(self, name: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.names.database(name)}")
 
+    def declare_base_table(self, name: str, path: str, *, streamable: bool = False) -> None:
+        """Like :meth:`register_base_table`, but the catalog entry is made on first use."""
+        with self._lock:
+            self._pending[name.strip().lower()] = (name, path, streamable)
+
+    def register_pending(self) -> None:
+        """Make the catalog entries of every declared base table now."""
+        with self._lock:
+            for name, path, streamable in list(self._pending.values()):
+                self.register_base_table(name, path, streamable=streamable)
+
+    def base_table(self, name: str) -> str | None:
+        """The Spark identifier of base table ``name`` (any letter case), or None."""
+        key = name.lower()
+        with self._lock:
+            if key in self._pending:
+                declared, path, streamable = self._pending[key]
+                self.register_base_table(declared, path, streamable=streamable)
+            return self.base_tables.get(key)
+
     def register_base_table(self, name: str, path: str, *, streamable: bool = False) -> str:
         """Make the Parquet data at ``path`` readable as config table ``name``.
 
@@ -67,6 +91,11 @@ class Workspace:
         must be a folder, so with ``streamable`` a single file is registered
         through its folder and a glob filter that selects just that file.
         """
+        with self._lock:
+            self._pending.pop(name.strip().lower(), None)
+            return self._register(name, path, streamable)
+
+    def _register(self, name: str, path: str, streamable: bool) -> str:
         ident = self.names.table(name)
         self.ensure_database(name)
         options = ""
@@ -86,7 +115,8 @@ class Workspace:
         return ident
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.table(self.names.table(name))
+        """Batch read of config table ``name``: a base table or a published target."""
+        return self.spark.read.table(self.base_table(name) or self.names.table(name))
 
     # -- target files ------------------------------------------------------
 
