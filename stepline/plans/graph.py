@@ -22,91 +22,63 @@ Per-row arrays added by :func:`with_step_graph` (index = step position):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _positions(n: Column) -> Column:
-    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+# Per-row graph columns as Spark SQL expressions, in the order they are added.
+# Each may use the columns before it; lambda variable names are unique per expression.
+GRAPH_COLUMNS = [
+    ("_n", "CAST(coalesce(size(steps), 0) AS INT)"),
+    ("_idx", "IF(_n > 0, sequence(0, _n - 1), CAST(array() AS ARRAY<INT>))"),
+    ("_tnames", "transform(steps, s -> lower(s.target.fully_qualified_name))"),
+    (
+        # Steps whose target a step reads.
+        "deps",
+        "transform(steps, s -> filter(_idx, j -> coalesce(_tnames[j] IS NOT NULL AND "
+        "exists(s.sources, src -> lower(src.fully_qualified_name) = _tnames[j]), false)))",
+    ),
+    (
+        # Ancestors by repeated path doubling: each round adds the ancestors of ancestors.
+        "anc",
+        "aggregate(_idx, deps, (acc, rnd) -> transform(acc, (a, i) -> "
+        "array_distinct(concat(a, flatten(transform(a, j -> acc[j]))))))",
+    ),
+    ("on_cycle", "transform(_idx, i -> array_contains(anc[i], i))"),
+    (
+        # Run order: each round ranks the lowest-positioned step whose dependencies are all ranked;
+        # the one-element aggregate binds that step to `pick`.
+        "run_rank",
+        "aggregate(IF(_n > 0, sequence(1, _n), CAST(array() AS ARRAY<INT>)), "
+        "transform(_idx, i -> CAST(NULL AS INT)), "
+        "(ranks, k) -> aggregate(array(array_min(filter(_idx, c -> ranks[c] IS NULL AND "
+        "forall(deps[c], d -> ranks[d] IS NOT NULL)))), ranks, "
+        "(r, pick) -> transform(r, (x, p) -> IF(p = pick, k, x))))",
+    ),
+    ("_blocked", "transform(_idx, i -> on_cycle[i] OR exists(anc[i], j -> on_cycle[j]))"),
+    (
+        # Build stages: 0 without dependencies, else one more than the latest dependency.
+        "stage",
+        "aggregate(_idx, transform(_idx, i -> IF(NOT _blocked[i] AND size(deps[i]) = 0, 0, CAST(NULL AS INT))), "
+        "(st, rnd) -> transform(st, (x, i) -> CASE WHEN x IS NOT NULL THEN x "
+        "WHEN _blocked[i] THEN CAST(NULL AS INT) "
+        "WHEN forall(deps[i], j -> st[j] IS NOT NULL) THEN array_max(transform(deps[i], j -> st[j])) + 1 END))",
+    ),
+    ("_targets", "filter(_tnames, t -> t IS NOT NULL)"),
+    (
+        # Base tables each step reads: source names that are no target of this row.
+        "bases",
+        "transform(steps, s -> coalesce(filter(transform(s.sources, src -> lower(src.fully_qualified_name)), "
+        "x -> x IS NOT NULL AND NOT array_contains(_targets, x)), CAST(array() AS ARRAY<STRING>)))",
+    ),
+]
 
 
 def with_step_graph(rows: DataFrame) -> DataFrame:
     """Add the dependency arrays to every config row (NULL steps give empty arrays)."""
-    g = rows.withColumn("_n", F.coalesce(F.size("steps"), F.lit(0)).cast("int"))
-    g = g.withColumn("_idx", _positions(F.col("_n")))
-    g = g.withColumn("_tnames", F.transform("steps", lambda s: F.lower(s["target"]["fully_qualified_name"])))
-    idx, tnames = F.col("_idx"), F.col("_tnames")
-
-    def reads(step: Column, j: Column) -> Column:
-        return tnames[j].isNotNull() & F.exists(
-            step["sources"], lambda src: F.lower(src["fully_qualified_name"]) == tnames[j]
-        )
-
-    g = g.withColumn("deps", F.transform("steps", lambda s: F.filter(idx, lambda j: F.coalesce(reads(s, j), F.lit(False)))))
-    deps = F.col("deps")
-
-    # Ancestors by repeated path doubling: each round adds the ancestors of ancestors.
-    g = g.withColumn(
-        "anc",
-        F.aggregate(
-            idx,
-            deps,
-            lambda acc, _: F.transform(
-                acc, lambda a, i: F.array_distinct(F.concat(a, F.flatten(F.transform(a, lambda j: acc[j]))))
-            ),
-        ),
-    )
-    anc = F.col("anc")
-    g = g.withColumn("on_cycle", F.transform(idx, lambda i: F.array_contains(anc[i], i)))
-    on_cycle = F.col("on_cycle")
-
-    # Run order: each round ranks the lowest-positioned step whose dependencies are all ranked.
-    no_rank = F.transform(idx, lambda i: F.lit(None).cast("int"))
-
-    def next_rank(ranks: Column, k: Column) -> Column:
-        ready = F.filter(idx, lambda i: ranks[i].isNull() & F.forall(deps[i], lambda j: ranks[j].isNotNull()))
-        return F.aggregate(
-            F.array(F.array_min(ready)),
-            ranks,
-            lambda r, pick: F.transform(r, lambda x, i: F.when(i == pick, k).otherwise(x)),
-        )
-
-    rounds = F.when(F.col("_n") > 0, F.sequence(F.lit(1), F.col("_n"))).otherwise(F.array().cast("array<int>"))
-    g = g.withColumn("run_rank", F.aggregate(rounds, no_rank, next_rank))
-
-    # Build stages: 0 without dependencies, else one more than the latest dependency.
-    g = g.withColumn("_blocked", F.transform(idx, lambda i: on_cycle[i] | F.exists(anc[i], lambda j: on_cycle[j])))
-    blocked = F.col("_blocked")
-    first = F.transform(idx, lambda i: F.when(~blocked[i] & (F.size(deps[i]) == 0), F.lit(0)))
-
-    def next_stage(st: Column, _k: Column) -> Column:
-        return F.transform(
-            st,
-            lambda x, i: F.when(x.isNotNull(), x)
-            .when(blocked[i], F.lit(None).cast("int"))
-            .when(
-                F.forall(deps[i], lambda j: st[j].isNotNull()),
-                F.array_max(F.transform(deps[i], lambda j: st[j])) + 1,
-            ),
-        )
-
-    g = g.withColumn("stage", F.aggregate(idx, first, next_stage))
-
-    # Base tables each step reads: source names that are no target of this row.
-    g = g.withColumn("_targets", F.filter(tnames, lambda t: t.isNotNull()))
-    g = g.withColumn(
-        "bases",
-        F.transform(
-            "steps",
-            lambda s: F.coalesce(
-                F.filter(
-                    F.transform(s["sources"], lambda src: F.lower(src["fully_qualified_name"])),
-                    lambda x: x.isNotNull() & ~F.array_contains(F.col("_targets"), x),
-                ),
-                F.array().cast("array<string>"),
-            ),
-        ),
-    )
+    g = rows
+    for name, expression in GRAPH_COLUMNS:
+        g = g.withColumn(name, F.expr(expression))
     return g.drop("_n", "_tnames", "_blocked")
 
 
@@ -162,14 +134,9 @@ def config_target_lineage(config: DataFrame) -> DataFrame:
     g = with_step_graph(unique_rows(config))
     g = g.withColumn(
         "lineage",
-        F.transform(
-            "_idx",
-            lambda i: F.array_distinct(
-                F.concat(F.col("bases")[i], F.flatten(F.transform(F.col("anc")[i], lambda j: F.col("bases")[j])))
-            ),
-        ),
+        F.expr("transform(_idx, i -> array_distinct(concat(bases[i], flatten(transform(anc[i], j -> bases[j])))))"),
     )
-    g = g.withColumn("_target", F.transform("steps", lambda s: F.lower(s["target"]["fully_qualified_name"])))
+    g = g.withColumn("_target", F.expr("transform(steps, s -> lower(s.target.fully_qualified_name))"))
     per = _per_step(g, "_target", "lineage").where(F.col("_target").isNotNull())
     return per.select(
         "pipeline_id", F.col("_target").alias("target_name"), F.explode("lineage").alias("base_name")
