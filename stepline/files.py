@@ -21,11 +21,6 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (with its scheme)."""
     fs, hpath = _path(spark, path)

@@ -212,8 +212,3 @@ def quarantined_rows(df: DataFrame, rules: Sequence[Rule], column: str = "broken
         F.array(*[F.when(~r.holds(), F.lit(r.name)).otherwise(F.lit(None).cast("string")) for r in drop_rules])
     )
     return df.withColumn(column, broken).where(F.size(F.col(column)) > 0)
-
-
-def split_by_drop_rules(df: DataFrame, rules: Sequence[Rule], column: str = "broken_rules") -> tuple[DataFrame, DataFrame]:
-    """The rows to publish and the rows to set aside, as two lazy plans."""
-    return apply_drop_rules(df, rules), quarantined_rows(df, rules, column)

@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepline.naming import sql_string
 from stepline.workspace import Workspace
 
 DEFAULT_ALIAS = "df"
@@ -84,7 +83,3 @@ def table_comment(spark: SparkSession, identifier: str) -> str | None:
 def table_properties(spark: SparkSession, identifier: str) -> dict[str, str]:
     rows = spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect()
     return {r.key: r.value for r in rows}
-
-
-def comment_literal(text: str) -> str:
-    return sql_string(text)

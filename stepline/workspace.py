@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from stepline import files
-from stepline.naming import NameMap, quote_identifier, sql_string
+from stepline.naming import NameMap, sql_string
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -125,6 +125,3 @@ class Workspace:
 
     def checkpoint_folder(self, name: str) -> str:
         return f"{self.root}/checkpoints/{self.names.storage_suffix(name)}"
-
-    def view_name(self, name: str) -> str:
-        return quote_identifier(name)

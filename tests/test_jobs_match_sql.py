@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from stepline.jobs import configs, feeds, reference_sql as sql, rules, runs, targets  # noqa: F401
+from stepline.jobs import configs, feeds, reference_sql as sql, rules, targets
 from tests.oracle import assert_same
 
 CASES = [
