@@ -1,6 +1,6 @@
 """Cheap estimates that size a quality job before running it.
 
-* distinct keys: HyperLogLog++ (``approx_count_distinct``) -- one global
+* distinct keys: a HyperLogLog sketch (``hll_sketch_agg``) -- one global
   aggregate of mergeable sketches, no shuffle of keys;
 * heavy keys: a bounded sample nominates candidates, one more scan counts the
   candidates exactly; nothing proportional to the number of keys is shuffled;
@@ -21,15 +21,18 @@ from stepline.operators.transforms import COUNT_COLUMN, key_counts
 SAMPLE_SEED = 20260101
 
 
-def approx_distinct(tables: Mapping[str, DataFrame], key: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(tables: Mapping[str, DataFrame], key: str, lg_config_k: int = 16) -> DataFrame:
     """One row per table: table_name and its estimated number of distinct non-NULL keys.
 
-    With ``rsd=0.01`` the relative standard error is one percent.
+    Each table is folded into one HyperLogLog sketch (``hll_sketch_agg``):
+    tasks build sketches of at most ``2**lg_config_k`` registers and only those
+    are merged, so no key is shuffled.  With ``lg_config_k=16`` the relative
+    standard error is about 0.4 percent.
     """
     parts = [
-        df.agg(F.approx_count_distinct(F.col(key), rsd).cast("double").alias("approx_distinct")).select(
-            F.lit(name).alias("table_name"), "approx_distinct"
-        )
+        df.agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(key), lg_config_k)).cast("double").alias("approx_distinct")
+        ).select(F.lit(name).alias("table_name"), "approx_distinct")
         for name, df in tables.items()
     ]
     out = parts[0]

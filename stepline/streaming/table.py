@@ -125,14 +125,21 @@ def metrics_folder(ws: Workspace, name: str) -> str:
     return f"{ws.checkpoint_folder(name)}_rule_metrics"
 
 
+def stream_rule_batches(ws: Workspace, name: str) -> DataFrame:
+    """Rule counts of a streaming target per committed micro-batch, each batch once.
+
+    Columns: batch_id, position, rule_name, action, passed, failed.
+    """
+    per_batch = ws.spark.read.schema(METRICS_SCHEMA).parquet(metrics_folder(ws, name))
+    return per_batch.dropDuplicates(["batch_id", "position"])
+
+
 def stream_rule_totals(ws: Workspace, name: str) -> DataFrame:
     """Rule totals of a streaming target over all committed batches of all runs.
 
     Columns: position, rule_name, action, passed, failed.
     """
-    spark = ws.spark
-    per_batch = spark.read.schema(METRICS_SCHEMA).parquet(metrics_folder(ws, name))
-    once = per_batch.dropDuplicates(["batch_id", "position"])
+    once = stream_rule_batches(ws, name)
     return once.groupBy("position", "rule_name", "action").agg(
         F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed")
     )
