@@ -166,3 +166,23 @@ def audit(rows, registered):
             if i in anc[i]:
                 out.add((pid, i, "cycle"))
     return out
+
+
+def kwargs_mismatch(rows, registry_rows):
+    reg = {r["transformation_id"]: list(r["arg_names"] or []) for r in registry_rows}
+    out = set()
+    for r in rows:
+        for i, s in enumerate(r["steps"] or []):
+            tr = (s or {}).get("transformation") or {}
+            tid = tr.get("transformation_id")
+            if tid not in reg:
+                continue
+            kind, v = kwargs_kind(tr.get("kwargs"))
+            if kind == "bad":
+                continue
+            given = list(v.keys()) if kind == "object" else []
+            missing = tuple(a for a in reg[tid] if a not in given)
+            extra = tuple(sorted(k for k in set(given) if k not in reg[tid]))
+            if missing or extra:
+                out.add((r["pipeline_id"], i, tid, missing, extra))
+    return out

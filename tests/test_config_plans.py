@@ -124,3 +124,25 @@ def test_lookup_names_a_missing_id(spark):
     assert config.config_lookup(cfg, "p2").count() == 1
     with pytest.raises(ValueError, match="unknown"):
         config.config_lookup(cfg, "unknown")
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_kwargs_mismatch_matches_plain_checks(spark, dataset):
+    cfg, reg = load(spark, dataset)
+    got = {(r.pipeline_id, r.step_index, r.transformation_id, tuple(r.missing_args), tuple(r.extra_args))
+           for r in config.config_kwargs_mismatch(cfg, reg).collect()}
+    assert got == brute.kwargs_mismatch(brute.rows_of(cfg), [r.asDict() for r in reg.collect()])
+
+
+def test_kwargs_mismatch_on_dirty_arguments(spark):
+    cfg = make_config(spark, [
+        ("m", [([("main.landing.a", "df1"), ("main.landing.b", "df2")], ("dummy_transformation", '{"foo": 1, "zed": 2, "Bar": 3}'),
+                ("temporary_view", "v", [])),
+               ([("v", "df")], ("donothing_transformation", "null"), ("temporary_view", "w", [])),
+               ([("v", "df")], ("donothing_transformation", '{"x": 1}'), ("temporary_view", "x", []))]),
+    ])
+    reg = spark.createDataFrame(
+        [("dummy_transformation", ["df1", "df2"], ["foo", "bar"], ""), ("donothing_transformation", ["df"], [], "")],
+        "transformation_id string, source_aliases array<string>, arg_names array<string>, description string")
+    got = {(r.step_index, tuple(r.missing_args), tuple(r.extra_args)) for r in config.config_kwargs_mismatch(cfg, reg).collect()}
+    assert got == {(0, ("bar",), ("Bar", "zed")), (2, (), ("x",))}
