@@ -26,7 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
     checkpoint directory); when that is unset, Spark's warehouse folder, which
     is shared storage by definition.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    try:
+        folder = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only expose settings.
+        folder = None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
