@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,7 +119,7 @@ def apply_declared_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
     """Project ``df`` onto the declared names, order and types, with comments attached.
 
     Raises :class:`SchemaConflict` if the result does not fit.  Nullability is
-    not changed here; NOT NULL columns are checked by :func:`not_null_checks`.
+    not changed here; NOT NULL columns are checked on the data when publishing.
     """
     problems = schema_mismatches(df.schema, declared)
     if problems:
@@ -138,7 +138,3 @@ def apply_declared_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
 def not_null_columns(declared: T.StructType | None) -> list[str]:
     return [] if declared is None else [f.name for f in declared.fields if not f.nullable]
 
-
-def not_null_checks(declared: T.StructType | None) -> list[tuple[str, Column]]:
-    """(rule name, condition) pairs that fail on NULLs in NOT NULL columns."""
-    return [(f"{name} NOT NULL", F.col(f"`{name}`").isNotNull()) for name in not_null_columns(declared)]
