@@ -6,8 +6,12 @@ so these work wherever the cluster's storage is.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -33,9 +37,14 @@ def delete_own_directory(spark: SparkSession, path: str) -> None:
     Only called on staging folders of a write that was rejected, whose name is
     fresh and unknown to any reader.
     """
-    fs, hpath = _path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    try:
+        fs, hpath = _path(spark, path)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
+    except Exception as exc:
+        # Leaving an unreferenced staging folder behind is harmless; hiding the
+        # step's own outcome behind a cleanup error is not.
+        log.warning("could not remove staging folder %s: %s", path, exc)
 
 
 def parent_and_name(path: str) -> tuple[str, str]:
