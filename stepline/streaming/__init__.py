@@ -1 +1,17 @@
 """Streaming targets: append-only tables fed by Structured Streaming, with rules."""
+
+from stepline.streaming.table import (
+    append_stream_to_table,
+    guarded_filter,
+    maintain_key_counts,
+    stream_rule_batches,
+    stream_rule_totals,
+)
+
+__all__ = [
+    "append_stream_to_table",
+    "guarded_filter",
+    "maintain_key_counts",
+    "stream_rule_batches",
+    "stream_rule_totals",
+]
