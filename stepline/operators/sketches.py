@@ -72,8 +72,14 @@ def heavy_keys(
         return df.select(F.col(key), F.lit(0.0).alias("approx_count")).where(F.lit(False))
     fraction = sample_fraction(total, sample_rows)
     keys = df.select(key)
-    sample = keys if fraction >= 1.0 else keys.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
-    sampled_rows = total if fraction >= 1.0 else max(1, int(round(total * fraction)))
+    if fraction >= 1.0:
+        # Small enough to count every key exactly in one pass.
+        exact = key_counts(keys.where(F.col(key).isNotNull()), [key])
+        return exact.where(F.col(COUNT_COLUMN) >= report_share * total).select(
+            key, F.col(COUNT_COLUMN).cast("double").alias("approx_count")
+        )
+    sample = keys.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
+    sampled_rows = max(1, int(round(total * fraction)))
     bar = max(1.0, 0.25 * min_share * sampled_rows)
     candidates = [
         r[0]
