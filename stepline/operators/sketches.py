@@ -64,7 +64,8 @@ def heavy_keys(
     2. The candidates, as an IN list, filter one scan whose counts are exact.
 
     Keys whose exact share is at least ``report_share`` (by default three
-    quarters of ``min_share``) are returned.
+    quarters of ``min_share``) are returned.  A table of at most
+    ``sample_rows`` rows is counted exactly in a single pass instead.
     """
     report_share = 0.75 * min_share if report_share is None else report_share
     total = df.count()
