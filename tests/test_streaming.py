@@ -68,3 +68,14 @@ def test_stateful_key_counts_survive_restarts(spark, landing):
     for k, _, _ in rows(6, nulls={2}) + rows(3, start=6):
         expected[k] = expected.get(k, 0) + 1
     assert got == expected
+
+
+def test_stream_drop_rule_cannot_hide_a_failure(spark):
+    ws = Workspace.fresh(spark)
+    folder = f"{ws.root}/edge"
+    rows5 = [(1, 5, "x"), (2, -1, "y"), (3, None, "z"), (4, 7, None), (5, -2, None)]
+    spark.createDataFrame(rows5, "id INT, a INT, b STRING").write.parquet(folder)
+    ws.register_base_table("main.landing.edge", folder, streamable=True)
+    rules = [Rule("drop odd", "b IS NULL AND id = 4", EXPECT_OR_DROP), Rule("no id two", "id <> 2", EXPECT_OR_FAIL)]
+    result = append_stream_to_table(ws, spark.readStream.table(ws.base_table("main.landing.edge")), "main.s.edge", rules)
+    assert not result.published and "no id two" in result.error
