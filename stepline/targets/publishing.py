@@ -164,6 +164,8 @@ def publish_stored(
     fail rule or NOT NULL column was broken.
     """
     check_target(target_type, name)
+    if ws.is_base_table(name):
+        raise TargetRejected(f"{name!r} is a base table that steps read; a step cannot publish over it")
     rules = list(rules)
     if df.isStreaming:
         if target_type == MATERIALIZED_VIEW:

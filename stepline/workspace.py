@@ -38,6 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+# Catalog entries of declared base tables, shared by the workspaces of one session:
+# (session, path, streamable) -> Spark identifier.
+_SHARED_BASE_TABLES: dict[tuple[int, str, bool], str] = {}
+_SHARED_LOCK = threading.Lock()
+
+
 @dataclass
 class Workspace:
     spark: SparkSession
@@ -69,25 +75,45 @@ class Workspace:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.names.database(name)}")
 
     def declare_base_table(self, name: str, path: str, *, streamable: bool = False) -> None:
-        """Like :meth:`register_base_table`, but the catalog entry is made on first use."""
+        """Like :meth:`register_base_table`, but the catalog entry is made on first use.
+
+        Workspaces of one session that declare the same path share one
+        external catalog entry; it is refreshed on reuse, so a read lists the
+        folder's current files.
+        """
         with self._lock:
             self._pending[name.strip().lower()] = (name, path, streamable)
 
     def register_pending(self) -> None:
         """Make the catalog entries of every declared base table now."""
         with self._lock:
-            for name, path, streamable in list(self._pending.values()):
-                self.register_base_table(name, path, streamable=streamable)
+            for key in list(self._pending):
+                self._register_declared(key)
+
+    def is_base_table(self, name: str) -> bool:
+        key = name.lower()
+        with self._lock:
+            return key in self.base_tables or key in self._pending
 
     def base_table(self, name: str) -> str | None:
         """The Spark identifier of base table ``name`` (any letter case), or None."""
         key = name.lower()
         with self._lock:
             if key in self._pending:
-                declared, path, streamable = self._pending[key]
-                self.register_base_table(declared, path, streamable=streamable)
+                self._register_declared(key)
             return self.base_tables.get(key)
 
+    def _register_declared(self, key: str) -> None:
+        declared, path, streamable = self._pending.pop(key)
+        shared_key = (id(self.spark), path, streamable)
+        with _SHARED_LOCK:
+            ident = _SHARED_BASE_TABLES.get(shared_key)
+            if ident is not None and self.spark.catalog.tableExists(ident):
+                self.spark.catalog.refreshTable(ident)
+                self.base_tables[key] = ident
+                return
+            _SHARED_BASE_TABLES[shared_key] = self._register(declared, path, streamable)
+
     def register_base_table(self, name: str, path: str, *, streamable: bool = False) -> str:
         """Make the Parquet data at ``path`` readable as config table ``name``.
 

@@ -93,3 +93,24 @@ def test_drop_rule_reaches_the_scan(ws, spark):
     spark.range(100).withColumn("v", F.col("id") % 7).write.parquet(path)
     plan = apply_drop_rules(spark.read.parquet(path), [Rule("v small", "v < 3", EXPECT_OR_DROP)])._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(v), LessThan(v,3)]" in plan
+
+
+def test_a_step_cannot_publish_over_a_base_table(ws, rows):
+    path = f"{ws.root}/base_src"
+    rows.write.parquet(path)
+    ws.declare_base_table("main.landing.base_src", path)
+    with pytest.raises(TargetRejected):
+        publish_stored(ws, rows, "main.landing.base_src")
+    assert ws.table("main.landing.base_src").count() == 3
+
+
+def test_workspaces_share_a_base_table_entry_and_see_new_files(spark, rows):
+    first, second = Workspace.fresh(spark), Workspace.fresh(spark)
+    path = f"{first.root}/shared_src"
+    rows.write.parquet(path)
+    first.declare_base_table("main.landing.shared", path)
+    assert first.table("main.landing.shared").count() == 3
+    rows.write.mode("append").parquet(path)
+    second.declare_base_table("main.landing.shared", path)
+    assert second.base_table("main.landing.shared") == first.base_table("main.landing.shared")
+    assert second.table("main.landing.shared").count() == 6
