@@ -146,3 +146,27 @@ def test_kwargs_mismatch_on_dirty_arguments(spark):
         "transformation_id string, source_aliases array<string>, arg_names array<string>, description string")
     got = {(r.step_index, tuple(r.missing_args), tuple(r.extra_args)) for r in config.config_kwargs_mismatch(cfg, reg).collect()}
     assert got == {(0, ("bar",), ("Bar", "zed")), (2, (), ("x",))}
+
+
+def test_missing_sources_ignore_case_but_not_spaces(spark):
+    cfg = make_config(spark, [
+        ("ms", [
+            ([("MAIN.Landing.Source_Left", "df")], ("f", None), ("temporary_view", "v", [])),
+            ([("main.landing.source_left ", "df")], ("f", None), ("temporary_view", "w", [])),
+            ([("V", "df"), (None, "x")], ("f", None), ("table", "main.s.t", [])),
+        ]),
+    ])
+    got = {(r.step_index, r.fully_qualified_name) for r in
+           config.config_missing_sources(cfg, ["main.landing.source_left"]).collect()}
+    assert got == {(1, "main.landing.source_left "), (2, None)}
+
+
+def test_target_conflicts_count_pipelines_and_steps(spark):
+    cfg = make_config(spark, [
+        ("a", [([("s", "df")], ("f", None), ("table", "main.s.Shared", [])),
+               ([("s", "df")], ("f", None), ("table", "main.s.shared", []))]),
+        ("b", [([("s", "df")], ("f", None), ("table", "MAIN.S.SHARED", []))]),
+        ("c", [([("s", "df")], ("f", None), ("table", "main.s.alone", []))]),
+    ])
+    got = {(r.target_name, r.pipeline_count, r.step_count) for r in config.config_target_conflicts(cfg).collect()}
+    assert got == {("main.s.shared", 2, 3)}
