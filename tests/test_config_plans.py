@@ -170,3 +170,18 @@ def test_target_conflicts_count_pipelines_and_steps(spark):
     ])
     got = {(r.target_name, r.pipeline_count, r.step_count) for r in config.config_target_conflicts(cfg).collect()}
     assert got == {("main.s.shared", 2, 3)}
+
+
+def test_kwargs_keep_every_json_type(spark):
+    kw = '{"s": "a b", "n": 2, "f": 0.5, "t": true, "z": null, "l": [1, "x"], "o": {"k": [false]}}'
+    cfg = make_config(spark, [
+        ("k", [([("s", "df")], ("f", kw), ("temporary_view", "v", [])),
+               ([("s", "df")], ("f", "{bad"), ("temporary_view", "w", [])),
+               ([("s", "df")], ("f", "[1]"), ("temporary_view", "x", [])),
+               ([("s", "df")], ("f", " "), ("temporary_view", "y", []))]),
+    ])
+    got = {(r.step_index, r.arg_name, r.arg_type, r.arg_value) for r in config.config_kwargs(cfg).collect()}
+    assert got == {
+        (0, "s", "string", '"a b"'), (0, "n", "number", "2"), (0, "f", "number", "0.5"), (0, "t", "boolean", "true"),
+        (0, "z", "null", "null"), (0, "l", "array", '[1,"x"]'), (0, "o", "object", '{"k":[false]}'),
+    }
