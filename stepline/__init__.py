@@ -7,8 +7,23 @@ view or a temporary view.  Everything is plain DataFrame, Spark SQL and
 Structured Streaming code; importing the package does not touch Spark.
 """
 
+from stepline.functions import register
 from stepline.naming import NameMap
-from stepline.operators.quality import Rule
+from stepline.operators.quality import EXPECT, EXPECT_OR_DROP, EXPECT_OR_FAIL, Rule
+from stepline.plans.runner import PipelineRunner
+from stepline.targets import publish, publish_stored, publish_view
 from stepline.workspace import Workspace
 
-__all__ = ["NameMap", "Rule", "Workspace"]
+__all__ = [
+    "EXPECT",
+    "EXPECT_OR_DROP",
+    "EXPECT_OR_FAIL",
+    "NameMap",
+    "PipelineRunner",
+    "Rule",
+    "Workspace",
+    "publish",
+    "publish_stored",
+    "publish_view",
+    "register",
+]
