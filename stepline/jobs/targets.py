@@ -16,8 +16,9 @@ from stepline.targets import publish, publish_stored
 def temp_view_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish source_right as temporary view right_view with drop rule col2 IS NOT NULL."""
     ws = open_workspace(spark, data_dir)
-    publish(ws, ws.table(RIGHT), "temporary_view", "right_view", [Rule("col2 present", "col2 IS NOT NULL", EXPECT_OR_DROP)],
-            comment="ignored", declared_schema="x INT")
+    rules = [Rule("col2 present", "col2 IS NOT NULL", EXPECT_OR_DROP)]
+    # A temporary view takes no comment or schema; both are given here and ignored.
+    publish(ws, ws.table(RIGHT), "temporary_view", "right_view", rules, comment="ignored", declared_schema="x INT")
     return spark.table("right_view")
 
 
