@@ -185,3 +185,24 @@ def test_kwargs_keep_every_json_type(spark):
         (0, "s", "string", '"a b"'), (0, "n", "number", "2"), (0, "f", "number", "0.5"), (0, "t", "boolean", "true"),
         (0, "z", "null", "null"), (0, "l", "array", '[1,"x"]'), (0, "o", "object", '{"k":[false]}'),
     }
+
+
+def test_stages_and_lineage_around_a_loop(spark):
+    cfg = make_config(spark, [
+        ("g", [
+            ([("main.landing.a", "df")], ("f", None), ("temporary_view", "base", [])),
+            ([("base", "df"), ("loop_b", "x")], ("f", None), ("temporary_view", "loop_a", [])),
+            ([("loop_a", "df")], ("f", None), ("temporary_view", "loop_b", [])),
+            ([("loop_b", "df"), ("main.landing.c", "y")], ("f", None), ("temporary_view", "after", [])),
+            ([("base", "df")], ("f", None), ("temporary_view", "side", [])),
+        ]),
+    ])
+    stages = {r.step_index: r.stage for r in graph.config_build_stages(cfg).collect()}
+    assert stages == {0: 0, 1: None, 2: None, 3: None, 4: 1}
+    cycles = {r.step_index for r in graph.config_cycles(cfg).collect()}
+    assert cycles == {1, 2}
+    lineage = {(r.target_name, r.base_name) for r in graph.config_target_lineage(cfg).collect()}
+    assert ("after", "main.landing.a") in lineage and ("after", "main.landing.c") in lineage
+    assert ("loop_a", "main.landing.a") in lineage and ("side", "main.landing.c") not in lineage
+    ranks = {r.step_index: r.run_rank for r in graph.config_step_order(cfg).collect()}
+    assert ranks == {0: 1, 1: None, 2: None, 3: None, 4: 2}
