@@ -6,9 +6,10 @@ and ``conversations`` (conv_id, turn, role, text), each whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stepline.llm import exact_dedup, packing, sketch, token_files
+from stepline.llm import exact_dedup, jaccard_join, language, packing, quality, sketch, token_files
 from stepline.llm.storage import shared_folder
 from stepline.llm.subwords import default_tokenizer
 
@@ -37,3 +38,33 @@ def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     return packing.packed_pieces(documents(spark, data_dir), default_tokenizer())
+
+
+def held_out(folds: int) -> Column:
+    """Whether a document is kept from training: crc32 of its id, written out, leaves remainder 1."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 1
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from two of three documents."""
+    docs = documents(spark, data_dir)
+    model = language.LanguageModel.train(docs.where(~held_out(3)).select("text", F.col("lang").alias("label")))
+    return language.identify(docs, model).select("doc_id", held_out(3).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def labelled_quality(docs: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts of documents with a quality label, as text and label."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    return docs.select("doc_id", "text").join(labels, "doc_id").select("doc_id", "text", "label")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learnt from two of three labelled documents."""
+    docs = documents(spark, data_dir)
+    model = quality.QualityModel.train(docs, labelled_quality(docs, spark, data_dir).where(~held_out(3)))
+    return quality.scored(docs, model).select("doc_id", held_out(3).alias("held_out"), "score", "predicted")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a 4-word-shingle similarity of 0.85 or more."""
+    return jaccard_join.similar_groups(documents(spark, data_dir), width=4, percent=85)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -41,23 +42,23 @@ class SubwordEncoder:
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as 32-bit unsigned integers."""
         if len(self.words) > self.remembered:
             self.words.clear()
         pieces = [self.pieces(t) for t in texts]
-        new: dict[str, None] = {}
+        new: set[str] = set()
         for own in pieces:
             if own:
-                new.update(dict.fromkeys(w for w in own if w not in self.words))
+                new |= set(own).difference(self.words)
         regular = [w for w in new if w and not SPACES.search(w, w[0] in LINE_START)]
         led = [w if w[0] == LINE_START else w[1:] if w[0] == "\0" else f" {w}" for w in regular]
         self.words.update(zip(regular, self.whole(led), strict=True))
         out: list[bytes | None] = []
         for own in pieces:
-            ids = [self.words.get(w) for w in own] if own else [None]
+            ids = list(map(self.words.get, own)) if own else [None]
             out.append(None if None in ids else b"".join(ids))
         odd = [i for i, ids in enumerate(out) if ids is None]
         for i, ids in zip(odd, self.whole([texts[i] for i in odd]), strict=True):

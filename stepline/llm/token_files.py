@@ -81,13 +81,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents with ``start``, the ids of all documents before each one.
 
     Only the files' position columns are read for the starts; a filter on doc_id reaches
-    the page index, and unselected columns are not read.
+    the page index, and unselected columns are not read.  The broadcast side has one row
+    of two numbers per file.
     """
     files = spark.read.schema(COLUMNS).parquet(path)
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = files.groupBy("block").agg(F.sum("n_tokens").alias("ids"))
     starts = blocks.select("block", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("block_start"))
-    return files.join(starts, "block").select(
+    return files.join(F.broadcast(starts), "block").select(
         "doc_id", (F.col("block_start") + F.col("start_in_block")).alias("start"), "n_tokens", "tokens"
     )
 
