@@ -95,10 +95,16 @@ def may_link(overlap: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray
 
 
 def leaf_search(rows: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows of different labels whose bound allows a link, from one pair of tile chunks."""
+    """Pairs of rows of different labels whose bound allows a link, from one pair of tile chunks.
+
+    A pair that shares several tiles is given by the one with the smallest key alone.
+    """
+    tile = rows.column("key")[0].as_py()
+    keys = [frozenset(k) for k in rows.column("keys").to_pylist()]
     counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
     n, node, label, side = (rows.column(c).to_numpy() for c in ("n", "node", "label", "side"))
     order = np.lexsort([*counts.T[:4], n])
+    keys = [keys[i] for i in order]
     counts, n, node, label, side = counts[order], n[order], node[order], label[order], side[order]
     starts = np.arange(0, len(n), LEAF)
     corner, least = np.maximum.reduceat(counts, starts), np.minimum.reduceat(n, starts)
@@ -112,9 +118,10 @@ def leaf_search(rows: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.n
             overlap = np.minimum(counts[one, None], counts[None, two]).sum(axis=2)
             keep = may_link(overlap, n[one, None] + n[None, two], percent)
             keep &= (label[one, None] != label[None, two]) & ((side[one, None] != side[None, two]) | (side[one, None] == 2))
-            x, y = np.nonzero(keep)
-            if len(x):
-                yield node[one][x], node[two][y]
+            found = [(x, y) for x, y in np.argwhere(keep) + (a, b) if min(keys[x] & keys[y]) == tile]
+            if found:
+                x, y = np.array(found).T
+                yield node[x], node[y]
 
 
 def open_pairs(tiles: DataFrame, percent: int) -> DataFrame:
@@ -135,6 +142,7 @@ def open_pairs(tiles: DataFrame, percent: int) -> DataFrame:
         "label",
         "n",
         "counts",
+        "keys",
     )
     ordered = dealt.repartition(partitions(tiles.sparkSession), "key", "i", "j").sortWithinPartitions("key", "i", "j")
 
@@ -189,7 +197,7 @@ def similar_groups(
     stars = tiles.where("node <> hub").select("hub", "node").distinct()
     links = stored(checked(may_overlap(stars, flat, percent), rows, width, percent), "jaccard-links")
     labels = components(links)
-    labelled = tiles.select("key", "node").join(flat, "node").join(labels, "node", "left")
+    labelled = tiles.select("key", "node").join(nodes, "node").join(labels, "node", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "node"))
     more = stored(checked(open_pairs(labelled, percent), rows, width, percent), "jaccard-links")
     labels = components(links.unionByName(more))
