@@ -19,19 +19,29 @@ SPACES = re.compile(r"\s")
 LINE_START = "\n"
 
 
+class Words(dict):
+    """Ids by word; words that were asked for in vain are noted."""
+
+    def __init__(self):
+        self.unknown: set[str] = set()
+
+    def __missing__(self, word: str) -> None:
+        self.unknown.add(word)
+
+
 class SubwordEncoder:
     """Encodes with a tokenizers file; the strings of special tokens are ordinary text."""
 
     _loaded: dict[str, SubwordEncoder] = {}
 
-    def __init__(self, tokenizer_file: str, remembered: int = 400_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
-        self.words: dict[str, bytes] = {}
+        self.words = Words()
 
     @classmethod
     def load(cls, tokenizer_file: str) -> SubwordEncoder:
@@ -49,17 +59,15 @@ class SubwordEncoder:
         if len(self.words) > self.remembered:
             self.words.clear()
         pieces = [self.pieces(t) for t in texts]
-        new: set[str] = set()
-        for own in pieces:
-            if own:
-                new |= set(own).difference(self.words)
+        out = [list(map(self.words.__getitem__, own)) if own else [None] for own in pieces]
+        new, self.words.unknown = self.words.unknown, set()
         regular = [w for w in new if w and not SPACES.search(w, w[0] in LINE_START)]
         led = [w if w[0] == LINE_START else w[1:] if w[0] == "\0" else f" {w}" for w in regular]
         self.words.update(zip(regular, self.whole(led), strict=True))
-        out: list[bytes | None] = []
-        for own in pieces:
-            ids = list(map(self.words.get, own)) if own else [None]
-            out.append(None if None in ids else b"".join(ids))
+        for i, own in enumerate(pieces):
+            if own and None in out[i]:
+                out[i] = list(map(self.words.get, own))
+            out[i] = None if None in out[i] else b"".join(out[i])
         odd = [i for i, ids in enumerate(out) if ids is None]
         for i, ids in zip(odd, self.whole([texts[i] for i in odd]), strict=True):
             out[i] = ids
