@@ -1,14 +1,32 @@
-"""A training corpus from raw documents: clean, free of copies, packed into sequences."""
+"""A training corpus from raw documents: known language, good quality, no copies, packed.
+
+Each stage takes the documents that the one before kept.  All but the last return the
+columns of the documents.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepline.llm import exact_dedup, packing
-from stepline.llm.jobs import documents
+from stepline.llm import exact_dedup, jaccard_join, language, packing, quality
+from stepline.llm.jobs import documents, language_model, quality_model
 from stepline.llm.storage import stored
 from stepline.llm.subwords import default_tokenizer
 
+NO_LANGUAGE = "und"
+
+
+def of_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents in which no language can be told: NULL texts and texts without a letter."""
+    found = stored(language.identify(docs, language_model(docs)).select("doc_id", "lang_pred"), "languages")
+    return docs.join(found.where(found.lang_pred != NO_LANGUAGE).select("doc_id"), "doc_id", "left_semi")
+
+
+def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents whose quality score is below one half."""
+    found = stored(quality.scored(docs, quality_model(spark, docs, sf_dir)), "quality-scores")
+    return docs.join(found.where("predicted = 1").select("doc_id"), "doc_id", "left_semi")
+
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of every group of equal texts."""
@@ -16,13 +34,22 @@ def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return docs.join(kept, "doc_id", "left_semi")
 
 
+def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the smallest doc_id of every group linked by a five-word-shingle similarity of 0.8 or more."""
+    found = jaccard_join.similar_groups(docs, width=5, percent=80)
+    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+
+
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of 1024 tokens."""
     return packing.packed_pieces(docs, default_tokenizer())
 
 
 STAGES = [
+    ("of_known_language", of_known_language),
+    ("of_good_quality", of_good_quality),
     ("one_of_equal_texts", one_of_equal_texts),
+    ("one_of_near_copies", one_of_near_copies),
     ("packed_sequences", packed_sequences),
 ]
 

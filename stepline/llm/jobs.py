@@ -45,24 +45,28 @@ def held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 1
 
 
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """A model learnt from the languages given for two of three documents."""
+    return language.LanguageModel.train(docs.where(~held_out(3)).select("text", F.col("lang").alias("label")))
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from two of three documents."""
     docs = documents(spark, data_dir)
-    model = language.LanguageModel.train(docs.where(~held_out(3)).select("text", F.col("lang").alias("label")))
-    return language.identify(docs, model).select("doc_id", held_out(3).alias("held_out"), "lang_pred", "score", "languages")
+    found = language.identify(docs, language_model(docs))
+    return found.select("doc_id", held_out(3).alias("held_out"), "lang_pred", "score", "languages")
 
 
-def labelled_quality(docs: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts of documents with a quality label, as text and label."""
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """Word vectors of all documents, and a network learnt from two of three labelled ones."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("doc_id", "text", "label")
+    return quality.QualityModel.train(docs, labels.where(~held_out(3)))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is of good quality, learnt from two of three labelled documents."""
     docs = documents(spark, data_dir)
-    model = quality.QualityModel.train(docs, labelled_quality(docs, spark, data_dir).where(~held_out(3)))
-    return quality.scored(docs, model).select("doc_id", held_out(3).alias("held_out"), "score", "predicted")
+    return quality.scored(docs, quality_model(spark, docs, data_dir)).select("doc_id", held_out(3).alias("held_out"), "score", "predicted")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

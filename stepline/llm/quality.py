@@ -186,11 +186,16 @@ class QualityModel:
         self.network = network
 
     @classmethod
-    def train(cls, texts: DataFrame, labelled: DataFrame, most: int = MAX_TRAINING_ROWS) -> QualityModel:
-        """Word vectors from all ``texts``; the network from about ``most`` rows of text and label (0 or 1)."""
+    def train(cls, texts: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_ROWS) -> QualityModel:
+        """Word vectors from all ``texts``; the network from about ``most`` rows of ``labels``.
+
+        ``texts`` has doc_id and text, ``labels`` has doc_id and label (0 or 1).
+        """
         vectors = neighbour_sums(texts)
-        known = labelled.where("text IS NOT NULL AND label IN (0, 1)")
+        known = labels.where("label IN (0, 1)")
         share = min(1.0, most / max(1, known.count()))
+        # The sample's bound lets it be broadcast.
+        drawn = F.broadcast(known.where(F.rand(7) < share).select("doc_id", "label"))
         names = [f"x{i}" for i in range(INPUTS)]
 
         def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +204,7 @@ class QualityModel:
                 yield pa.RecordBatch.from_arrays([batch.column("label"), *map(pa.array, found.T)], ["label", *names])
 
         columns = ", ".join(["label int", *(f"{n} float" for n in names)])
-        sample = known.where(F.rand(7) < share).select("text", F.col("label").cast("int"))
+        sample = texts.join(drawn, "doc_id").select("text", F.col("label").cast("int"))
         rows = sample.mapInArrow(inputs, columns).toArrow().sort_by([("label", "ascending"), (names[0], "ascending")])
         x = np.stack([rows.column(n).to_numpy() for n in names], axis=1)
         return cls(vectors, Network(x, rows.column("label").to_numpy()))
