@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepline.llm import exact_dedup, jaccard_join, language, packing, quality, sketch, token_files
+from stepline.llm import exact_dedup, jaccard_join, language, ngram_lm, packing, quality, sketch, token_files
 from stepline.llm.storage import shared_folder
 from stepline.llm.subwords import default_tokenizer
 
@@ -72,3 +72,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a 4-word-shingle similarity of 0.85 or more."""
     return jaccard_join.similar_groups(documents(spark, data_dir), width=4, percent=85)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a bigram model of four of five documents."""
+    docs = documents(spark, data_dir)
+    found = ngram_lm.scored(docs, ngram_lm.train(docs.where(~held_out(5))))
+    return found.withColumn("held_out", held_out(5)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
