@@ -6,10 +6,23 @@ and ``conversations`` (conv_id, turn, role, text), each whole.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepline.llm import exact_dedup, jaccard_join, language, ngram_lm, packing, quality, sketch, token_files
+from stepline.llm import (
+    conversations,
+    exact_dedup,
+    jaccard_join,
+    language,
+    ngram_lm,
+    packing,
+    quality,
+    segmentation,
+    sketch,
+    token_files,
+)
 from stepline.llm.storage import shared_folder
 from stepline.llm.subwords import default_tokenizer
 
@@ -81,3 +94,14 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("held_out", held_out(5)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged conversation once, at its full length, as chat text."""
+    return conversations.maximal_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
+def segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best piece segmentations of every document."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return segmentation.segmented(documents(spark, data_dir), model_file)
