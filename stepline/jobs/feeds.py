@@ -156,4 +156,4 @@ def approx_key_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rule_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated failure share of each cleaning rule on source_left, from a bounded sample."""
     ws = open_workspace(spark, data_dir)
-    return sketches.sampled_failure_shares(ws.table(LEFT), rulesets.LEFT_CLEANING_RULES)
+    return sketches.failure_shares(ws.table(LEFT), rulesets.LEFT_CLEANING_RULES)

@@ -62,7 +62,7 @@ class NameMap:
     schema_prefix: str = ""
 
     def parts(self, name: str) -> tuple[str, str, str]:
-        pieces = name.strip().split(".")
+        pieces = name.split(".")
         if len(pieces) != 3 or any(p == "" for p in pieces):
             raise ValueError(f"expected a catalog.schema.table name, got {name!r}")
         catalog, schema, table = (p.lower() for p in pieces)

@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepline.operators.quality import Rule, with_rule_flags, flag_names
 from stepline.operators.transforms import COUNT_COLUMN, key_counts
 
-SAMPLE_SEED = 20260101
 
 
 def approx_distinct(tables: Mapping[str, DataFrame], key: str, lg_config_k: int = 16) -> DataFrame:
@@ -41,55 +40,28 @@ def approx_distinct(tables: Mapping[str, DataFrame], key: str, lg_config_k: int
     return out
 
 
-def sample_fraction(total_rows: int, sample_rows: int) -> float:
-    if total_rows <= sample_rows or total_rows == 0:
-        return 1.0
-    return sample_rows / total_rows
-
-
 def heavy_keys(
-    df: DataFrame,
-    key: str,
-    min_share: float = 0.01,
-    sample_rows: int = 200_000,
-    report_share: float | None = None,
+    df: DataFrame, key: str, min_share: float = 0.01, report_share: float | None = None, buckets: int = 65_536
 ) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their row counts.
 
-    1. A Bernoulli sample of about ``sample_rows`` rows nominates every key
-       whose sample share is at least a quarter of ``min_share``; there are at
-       most ``4 / min_share`` candidates, a bound independent of the data.  A
-       key at ``min_share`` is expected ``sample_rows * min_share`` times in
-       the sample, far above the nomination bar, so it is never missed.
-    2. The candidates, as an IN list, filter one scan whose counts are exact.
+    Rows are first counted per hash bucket of the key.  A heavy key makes its bucket
+    heavy, so only the keys of the few heavy buckets (at most ``1 / report_share``) are
+    then counted one by one.  Counts are exact and no heavy key is missed, whatever the
+    size of the table.
 
-    Keys whose exact share is at least ``report_share`` (by default three
-    quarters of ``min_share``) are returned.  A table of at most
-    ``sample_rows`` rows is counted exactly in a single pass instead.
+    Keys whose share is at least ``report_share`` (by default three quarters of
+    ``min_share``) are returned.
     """
     report_share = 0.75 * min_share if report_share is None else report_share
-    total = df.count()
-    if total == 0:
-        return df.select(F.col(key), F.lit(0.0).alias("approx_count")).where(F.lit(False))
-    fraction = sample_fraction(total, sample_rows)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
     keys = df.select(key)
-    if fraction >= 1.0:
-        # Small enough to count every key exactly in one pass.
-        exact = key_counts(keys.where(F.col(key).isNotNull()), [key])
-        return exact.where(F.col(COUNT_COLUMN) >= report_share * total).select(
-            key, F.col(COUNT_COLUMN).cast("double").alias("approx_count")
-        )
-    sample = keys.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
-    sampled_rows = max(1, int(round(total * fraction)))
-    bar = max(1.0, 0.25 * min_share * sampled_rows)
-    candidates = [
-        r[0]
-        for r in key_counts(sample.where(F.col(key).isNotNull()), [key]).where(F.col(COUNT_COLUMN) >= bar).collect()
-    ]
-    if not candidates:
-        return df.select(F.col(key), F.lit(0.0).alias("approx_count")).where(F.lit(False))
-    exact = key_counts(keys.where(F.col(key).isin(candidates)), [key])
-    return exact.where(F.col(COUNT_COLUMN) >= report_share * total).select(
+    per_bucket = keys.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
+    shared = per_bucket.withColumn("total", F.sum("rows").over(Window.partitionBy()))
+    found = shared.where(F.col("rows") >= report_share * F.col("total")).collect()
+    total = found[0]["total"] if found else 0
+    counts = key_counts(keys.where(F.col(key).isNotNull() & bucket.isin([r["bucket"] for r in found])), [key])
+    return counts.where(F.col(COUNT_COLUMN) >= report_share * total).select(
         key, F.col(COUNT_COLUMN).cast("double").alias("approx_count")
     )
 
@@ -111,19 +83,15 @@ def key_count_quantiles(df: DataFrame, key: str, percentiles: Sequence[float], a
     )
 
 
-def sampled_failure_shares(df: DataFrame, rules: Sequence[Rule], sample_rows: int = 200_000) -> DataFrame:
-    """Estimated share of rows breaking each rule: position, failed_share.
+def failure_shares(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Share of rows breaking each rule: position, failed_share.
 
-    The rules are counted on a Bernoulli sample of about ``sample_rows`` rows
-    (all rows when the table is smaller), so the estimate's standard error is
-    at most ``0.5 / sqrt(sample_rows)``.
+    One aggregate over all rows that reads only the columns the rules name; nothing is
+    published and no row is moved.
     """
     rules = list(rules)
-    total = df.count()
-    fraction = sample_fraction(total, sample_rows)
-    sample = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
     flags = flag_names(rules)
-    agg = with_rule_flags(sample, rules, flags).agg(
+    agg = with_rule_flags(df, rules, flags).agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(~F.col(f)).alias(f"failed_{i}") for i, f in enumerate(flags)]
     )
     entries = [

@@ -94,11 +94,9 @@ def key_counts(df: DataFrame, keys: str | Iterable[str] | None) -> DataFrame:
 def keep_matching_keys(df1: DataFrame, df2: DataFrame, key: str) -> DataFrame:
     """Rows of ``df1`` whose ``key`` equals the key of at least one ``df2`` row.
 
-    A left semi join against ``df2``'s distinct non-NULL keys: how often a key
-    repeats in ``df2`` does not matter, and NULL keys never match.  The key set
-    is de-duplicated before the exchange (partial aggregate), and adaptive
-    execution broadcasts it when its measured size is small or splits a hot
-    ``df1`` key across tasks when it is not.
+    A left semi join: how often a key repeats in ``df2`` does not matter, and NULL
+    keys never match.  Both sides go straight from the exchange into the join, so
+    adaptive execution can split a hot key across tasks.
     """
-    keys = df2.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
+    keys = df2.select(F.col(key)).where(F.col(key).isNotNull())
     return df1.join(keys, on=key, how="left_semi")

@@ -39,9 +39,9 @@ GRAPH_COLUMNS = [
         "exists(s.sources, src -> lower(src.fully_qualified_name) = _tnames[j]), false)))",
     ),
     (
-        # Ancestors by repeated path doubling: each round adds the ancestors of ancestors.
+        # Ancestors by path doubling: each round adds the ancestors of ancestors, so log2(n) rounds reach all.
         "anc",
-        "aggregate(_idx, deps, (acc, rnd) -> transform(acc, (a, i) -> "
+        "aggregate(IF(_n > 0, sequence(0, CAST(ceil(log2(_n)) AS INT)), CAST(array() AS ARRAY<INT>)), deps, (acc, rnd) -> transform(acc, (a, i) -> "
         "array_distinct(concat(a, flatten(transform(a, j -> acc[j]))))))",
     ),
     ("on_cycle", "transform(_idx, i -> array_contains(anc[i], i))"),

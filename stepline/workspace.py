@@ -9,6 +9,7 @@ pipeline runs and that any step may read.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 import uuid
 from dataclasses import dataclass, field
@@ -16,7 +17,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from stepline import files
-from stepline.naming import NameMap, sql_string
+from stepline.naming import NameMap, quote_identifier, sql_string
+
+# Holds the catalog entries of base tables that are registered by path.
+SOURCE_DATABASE = "stepline_sources"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -120,14 +124,19 @@ class Workspace:
         The table is external: its files stay where they are.  A stream source
         must be a folder, so with ``streamable`` a single file is registered
         through its folder and a glob filter that selects just that file.
+
+        The catalog entry lies in a database of this library's own, so no table of
+        the same name is touched.
         """
         with self._lock:
             self._pending.pop(name.strip().lower(), None)
             return self._register(name, path, streamable)
 
     def _register(self, name: str, path: str, streamable: bool) -> str:
-        ident = self.names.table(name)
-        self.ensure_database(name)
+        database = f"spark_catalog.{quote_identifier(SOURCE_DATABASE)}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        place = hashlib.sha256(f"{name}|{path}|{streamable}".encode()).hexdigest()[:16]
+        ident = f"{database}.{quote_identifier(f'source_{place}')}"
         options = ""
         location = path
         if streamable and not files.is_directory(self.spark, path):

@@ -206,3 +206,16 @@ def test_stages_and_lineage_around_a_loop(spark):
     assert ("loop_a", "main.landing.a") in lineage and ("side", "main.landing.c") not in lineage
     ranks = {r.step_index: r.run_rank for r in graph.config_step_order(cfg).collect()}
     assert ranks == {0: 1, 1: None, 2: None, 3: None, 4: 2}
+
+
+def test_a_long_chain_of_steps_has_all_its_ancestors(spark):
+    from stepline.plans.config import CONFIG_SCHEMA
+    from stepline.plans.graph import with_step_graph
+
+    steps = [
+        ([(f"main.s.t{i - 1}" if i else "main.s.base", "df")], ("donothing_transformation", "{}"), ("table", f"main.s.t{i}", None, None, []))
+        for i in range(120)
+    ]
+    row = with_step_graph(spark.createDataFrame([("long", "long", None, steps)], CONFIG_SCHEMA)).first()
+    assert [len(a) for a in row["anc"]] == list(range(120))
+    assert not any(row["on_cycle"])

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from stepline.operators.transforms import keep_matching_keys
 from stepline.operators import keys, transforms
 
 
@@ -26,13 +27,26 @@ def test_key_counts_aggregate_map_side_and_read_only_the_key(spark):
     assert "ReadSchema: struct<col1:bigint>" in plan
 
 
-def test_key_match_shuffles_only_distinct_keys(spark):
-    plan = plan_of(transforms.keep_matching_keys(left(spark), right(spark), "col1"))
-    assert "LeftSemi" in plan
-    right_scan = plan[plan.index("LeftSemi"):]
-    assert "HashAggregate(keys=[col1" in right_scan
-    assert "PushedFilters: [IsNotNull(col1)]" in plan
-
+def test_hot_key_of_a_key_match_is_split(spark, tmp_path):
+    path = str(tmp_path / "skewed")
+    rows = spark.range(0, 400_000, 1, 8).selectExpr("IF(id % 2 = 0, 1, id) AS col1", "sha2(string(id), 256) AS note")
+    rows.write.parquet(path)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        matched = keep_matching_keys(spark.read.parquet(path), spark.range(100).selectExpr("id AS col1"), "col1")
+        assert len(matched.collect()) == 200_049
+        assert "skew=true" in matched._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 def test_top_keys_use_a_bounded_sort_and_a_columnless_count(spark):
     plan = plan_of(keys.top_keys(left(spark), "col1", 20))

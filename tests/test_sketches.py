@@ -30,7 +30,7 @@ def test_heavy_keys_found_with_exact_counts(spark, dataset):
     df = left(spark, dataset)
     n = df.count()
     exact = {r.col1: r["count"] for r in df.where("col1 IS NOT NULL").groupBy("col1").count().collect()}
-    got = {r.col1: r.approx_count for r in sketches.heavy_keys(df, "col1", 0.01, sample_rows=50_000).collect()}
+    got = {r.col1: r.approx_count for r in sketches.heavy_keys(df, "col1", 0.01).collect()}
     for k, c in exact.items():
         if c >= 0.01 * n:
             assert k in got
@@ -56,7 +56,7 @@ def test_key_count_quantiles_within_one_percent_rank(spark, dataset):
 def test_failure_shares_within_tolerance(spark, dataset):
     df = left(spark, dataset)
     n = df.count()
-    got = {r.position: r.failed_share for r in sketches.sampled_failure_shares(df, LEFT_CLEANING_RULES).collect()}
+    got = {r.position: r.failed_share for r in sketches.failure_shares(df, LEFT_CLEANING_RULES).collect()}
     for i, rule in enumerate(LEFT_CLEANING_RULES):
         exact = df.where(~F.coalesce(F.expr(rule.condition), F.lit(False))).count() / n
         assert abs(got[i] - exact) <= max(0.002, 0.1 * exact)
