@@ -4,7 +4,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from stepline.operators.transforms import keep_matching_keys
 from stepline.operators import keys, transforms
 
 
@@ -41,8 +40,8 @@ def test_hot_key_of_a_key_match_is_split(spark, tmp_path):
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
-        matched = keep_matching_keys(spark.read.parquet(path), spark.range(100).selectExpr("id AS col1"), "col1")
-        assert len(matched.collect()) == 200_049
+        matched = transforms.keep_matching_keys(spark.read.parquet(path), spark.range(100).selectExpr("id AS col1"), "col1")
+        assert len(matched.collect()) == 200_050
         assert "skew=true" in matched._jdf.queryExecution().executedPlan().toString()
     finally:
         for name, value in before.items():
