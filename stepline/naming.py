@@ -43,7 +43,7 @@ def target_name_problem(target_type: str | None, name: str | None) -> str | None
         return f"target name {name!r} has an empty part"
     if target_type == TEMPORARY_VIEW:
         if len(parts) != 1:
-            return f"temporary view name must be a single identifier, got {name!r}"
+            return f"a temporary view has a one-part name, not {name!r}"
     elif len(parts) != 3:
         return f"target {target_type!r} needs a catalog.schema.table name, got {name!r}"
     return None

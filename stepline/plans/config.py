@@ -44,7 +44,7 @@ def config_lookup(config: DataFrame, pipeline_id: str) -> DataFrame:
     """
     rows = config.where(F.col("pipeline_id") == pipeline_id)
     if not rows.take(1):
-        raise ValueError(f"No pipeline configuration found for pipeline_id={pipeline_id!r}")
+        raise ValueError(f"the config table holds no pipeline with id {pipeline_id!r}")
     return rows
 
 
