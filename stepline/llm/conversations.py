@@ -19,25 +19,29 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has conv_id, turn, role and text.  Turns are ordered by turn number (NULL
     first), ties by role and text.  Of equal conversations the smallest conv_id stays and
     ``copies`` counts them.  A NULL role is rendered as ``user`` and a NULL text as empty,
-    and compared as such.  Turns without a conv_id form one conversation.  Markers inside
-    a text are broken up, so no text can end its own turn.
+    and compared as such.  Nothing ties turns without a conv_id together, so each of them is
+    a conversation of one turn.  Markers inside a text are broken up, so no text can end its
+    own turn.
     """
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    # Ids of single turns are unique, so these turns spread over all tasks.
+    single = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
+    rows = rows.withColumn("single", single)
+    order = Window.partitionBy("conv_id", "single").orderBy("turn", "role", "text")
     placed = rows.withColumn("place", F.row_number().over(order))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hashed = placed.withColumn("one", F.bit_xor(F.xxhash64("place", "role", "text")).over(running)).withColumn(
         "two", F.bit_xor(F.xxhash64("text", F.lit("second"), "role", "place")).over(running)
     )
-    last = F.count("*").over(Window.partitionBy("conv_id"))
+    last = F.count("*").over(Window.partitionBy("conv_id", "single"))
     prefixes = hashed.withColumn("n", last).where("place < n").select(F.col("place").alias("n_turns"), "one", "two")
 
     shown = F.concat(
         F.lit(BEGIN), "role", F.lit("\n"), F.regexp_replace("text", r"<\|", "< |"), F.lit(f"{END}\n")
     )
-    whole = hashed.groupBy("conv_id").agg(
+    whole = hashed.groupBy("conv_id", "single").agg(
         F.max("place").alias("n_turns"),
         F.max_by("one", "place").alias("one"),
         F.max_by("two", "place").alias("two"),

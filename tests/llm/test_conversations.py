@@ -23,5 +23,8 @@ def test_snapshots_collapse_into_the_longest(spark):
 
 def test_turns_without_a_conversation_and_no_turns(spark):
     rows = spark.createDataFrame([(None, 1, "user", "b"), (None, 0, "user", "a")], "conv_id long, turn long, role string, text string")
-    assert [(r.conv_id, r.n_turns) for r in maximal_conversations(rows).collect()] == [(None, 2)]
+    found = maximal_conversations(rows.union(rows)).collect()
+    assert sorted((r.conv_id or 0, r.n_turns, r.copies, r.chat) for r in found) == [
+        (0, 1, 2, f"<|im_start|>user\n{text}<|im_end|>\n") for text in "ab"
+    ]
     assert maximal_conversations(rows.where("turn > 5")).count() == 0
