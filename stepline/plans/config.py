@@ -110,19 +110,23 @@ def parsed_kwargs(kwargs: Column) -> Column:
     return F.try_parse_json(kwargs)
 
 
-def kwargs_is_object(parsed: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT<"), F.lit(False))
+def argument_texts(kwargs: Column) -> Column:
+    """The arguments as a map from name to text; NULL unless a JSON object.
+
+    A name that is repeated is repeated in the map.
+    """
+    return F.from_json(kwargs, "map<string,string>")
 
 
-def kwargs_means_none(kwargs: Column, parsed: Column) -> Column:
+def kwargs_means_none(kwargs: Column) -> Column:
     """NULL text, '' or the JSON null: the step takes no arguments."""
+    parsed = parsed_kwargs(kwargs)
     return kwargs.isNull() | (kwargs == "") | F.coalesce(F.schema_of_variant(parsed) == "VOID", F.lit(False))
 
 
 def kwargs_is_valid(kwargs: Column) -> Column:
     """Whether the arguments text means no arguments or holds a JSON object."""
-    parsed = parsed_kwargs(kwargs)
-    return kwargs_means_none(kwargs, parsed) | kwargs_is_object(parsed)
+    return kwargs_means_none(kwargs) | argument_texts(kwargs).isNotNull()
 
 
 def json_type(variant: Column) -> Column:
@@ -139,27 +143,49 @@ def json_type(variant: Column) -> Column:
 
 
 def kwargs_members(kwargs: Column) -> Column:
-    """The arguments as a map from name to variant value; NULL unless a JSON object."""
-    parsed = parsed_kwargs(kwargs)
-    return F.when(kwargs_is_object(parsed), parsed.try_cast("map<string,variant>"))
+    """The arguments as (name, text, value) with a variant value; NULL unless a JSON object.
+
+    Of a repeated name the last value counts.  An object nested in the arguments that
+    repeats a name has no variant form; all values are then NULL and only the texts are there.
+    """
+    texts = argument_texts(kwargs)
+    values = F.coalesce(F.map_values(F.from_json(kwargs, "map<string,variant>")), F.array().cast("array<variant>"))
+    members = F.arrays_zip(
+        F.map_keys(texts).alias("name"), F.map_values(texts).alias("text"), values.alias("value")
+    )
+    names = F.map_keys(texts)
+    return F.filter(members, lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["name"]))
 
 
 def config_kwargs(config: DataFrame) -> DataFrame:
     """One row per top-level argument of every step whose arguments are a JSON object.
 
     Values keep their JSON type (``arg_type``) and are re-written as compact
-    JSON (``arg_value``).  Repeated config rows add nothing.
+    JSON (``arg_value``); whole numbers keep all their digits.  Repeated config
+    rows add nothing.
     """
     steps = exploded_steps(config).select(
         "pipeline_id", "step_index", kwargs_members(F.col("step")["transformation"]["kwargs"]).alias("members")
     )
-    args = steps.select("pipeline_id", "step_index", F.explode("members").alias("arg_name", "value"))
-    return args.select(
+    args = steps.select("pipeline_id", "step_index", F.inline("members").alias("arg_name", "text", "value"))
+    text, value = F.col("text"), F.col("value")
+    shape = (
+        F.when(text.isNull(), "null")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.rlike(r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"), "number")
+        .otherwise("string")
+    )
+    typed = args.withColumn("arg_type", F.when(value.isNull(), shape).otherwise(json_type(value)))
+    whole = (F.col("arg_type") == "number") & text.rlike(r"^-?\d+$")
+    by_text = F.when(F.col("arg_type") == "string", F.to_json(text.cast("variant"))).otherwise(F.coalesce(text, F.lit("null")))
+    return typed.select(
         "pipeline_id",
         "step_index",
         "arg_name",
-        json_type(F.col("value")).alias("arg_type"),
-        F.to_json(F.col("value")).alias("arg_value"),
+        "arg_type",
+        F.when(value.isNull() | whole, by_text).otherwise(F.to_json(value)).alias("arg_value"),
     ).distinct()
 
 
@@ -196,13 +222,12 @@ def config_kwargs_mismatch(config: DataFrame, registry: DataFrame) -> DataFrame:
     to the audit.
     """
     kw = F.col("step")["transformation"]["kwargs"]
-    parsed = parsed_kwargs(kw)
     steps = exploded_steps(config).select(
         "pipeline_id",
         "step_index",
         F.col("step")["transformation"]["transformation_id"].alias("transformation_id"),
-        F.when(kwargs_means_none(kw, parsed), F.array().cast("array<string>"))
-        .when(kwargs_is_object(parsed), F.map_keys(parsed.try_cast("map<string,variant>")))
+        F.when(kwargs_means_none(kw), F.array().cast("array<string>"))
+        .otherwise(F.array_distinct(F.map_keys(argument_texts(kw))))
         .alias("given"),
     ).where(F.col("given").isNotNull())
     reg = registry.select("transformation_id", "arg_names")

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
-from stepline.operators import quality
+from stepline.operators import quality, schema as schema_ops
 from stepline.operators.quality import Rule, RuleResult
 from stepline.targets.publishing import FAILED, PUBLISHED, StepResult, check_target, point_table, write_and_swap
 from stepline.workspace import Workspace
@@ -91,13 +91,19 @@ def _collector(spark: SparkSession) -> _MetricsCollector:
 # -- the guarded, observed append -------------------------------------------
 
 
-def guarded_filter(rules: Sequence[Rule], flags: Sequence[str]) -> Column:
-    """Keep rows passing every drop rule; raise, naming the rules, if a fail rule is broken."""
+def guarded_filter(rules: Sequence[Rule], flags: Sequence[str], required: Sequence[str] = ()) -> Column:
+    """Keep rows passing every drop rule; raise, naming the rules, if a fail rule is broken.
+
+    A kept row with a NULL in a ``required`` column raises too.
+    """
     fail = [(r, f) for r, f in zip(rules, flags) if r.fails]
     drop = [F.col(f) for r, f in zip(rules, flags) if r.drops]
     keep = F.lit(True)
     for c in drop:
         keep = keep & c
+    for name in required:
+        empty = F.raise_error(F.lit(f"{name} NOT NULL broken; the micro-batch was not committed")).cast("boolean")
+        keep = F.when(keep & F.col(f"`{name}`").isNull(), empty).otherwise(keep)
     if not fail:
         return keep
     broken_any = F.lit(False)
@@ -151,9 +157,13 @@ def append_stream_to_table(
     name: str,
     rules: Sequence[Rule] = (),
     comment: str | None = None,
+    declared_schema: str | None = None,
 ) -> StepResult:
     """Append everything that has landed in ``stream`` to table ``name``, rules applied.
 
+    A declared schema sets the names, order, types and comments of the columns; a stream
+    that does not fit it raises ``SchemaConflict`` before anything is read.
+
     Returns the per-rule counts of the batches this run committed; on a
     broken fail rule the status is failed and the offending batch adds nothing.
     """
@@ -164,13 +174,19 @@ def append_stream_to_table(
     rules = list(rules)
     flags = quality.flag_names(rules)
     cols = [F.col(f"`{c}`") for c in stream.columns]
+    declared = schema_ops.parse_declared_schema(declared_schema)
+    not_null = schema_ops.not_null_columns(declared)
+    if declared is not None:
+        schema_ops.apply_declared_schema(stream, declared)
     obs_name = f"rules_{uuid.uuid4().hex[:8]}"
     checked = (
         quality.with_rule_flags(stream, rules, flags)
         .observe(obs_name, *quality.rule_metric_columns(rules, flags))
-        .filter(guarded_filter(rules, flags))
+        .filter(guarded_filter(rules, flags, not_null))
         .select(*cols)
     )
+    if declared is not None:
+        checked = schema_ops.apply_declared_schema(checked, declared)
     data = f"{ws.target_folder(name)}/stream"
     checkpoint = ws.checkpoint_folder(name)
     collector = _collector(spark)
@@ -195,7 +211,7 @@ def append_stream_to_table(
 
     ident = ws.names.table(name)
     if not spark.catalog.tableExists(ident) or _location(spark, ident) != _qualified(spark, data):
-        point_table(ws, name, data, checked.schema, comment)
+        point_table(ws, name, data, checked.schema, comment, not_null)
     else:
         spark.catalog.refreshTable(ident)
     rows_now = spark.read.table(ident).count()

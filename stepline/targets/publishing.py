@@ -172,7 +172,7 @@ def publish_stored(
             raise TargetRejected("a streaming result cannot be published as a materialized view; use a table")
         from stepline.streaming.table import append_stream_to_table
 
-        return append_stream_to_table(ws, df, name, rules, comment=comment)
+        return append_stream_to_table(ws, df, name, rules, comment, declared_schema)
 
     declared = schema_ops.parse_declared_schema(declared_schema)
     flags = quality.flag_names(rules)

@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from stepline.plans import audit, config, graph
 from tests import brute
 
@@ -187,6 +189,19 @@ def test_kwargs_keep_every_json_type(spark):
     }
 
 
+def test_kwargs_with_repeated_members_and_long_numbers(spark):
+    digits = "1234567890" * 5
+    kw = ['{"a": 1, "b": %s, "a": "2"}' % digits, '{"o": {"x": 1, "x": 2}, "s": "t", "z": null}']
+    cfg = make_config(spark, [("k", [([("s", "df")], ("f", k), ("temporary_view", f"v{i}", [])) for i, k in enumerate(kw)])])
+    got = {(r.step_index, r.arg_name, r.arg_type, r.arg_value) for r in config.config_kwargs(cfg).collect()}
+    assert got == {
+        (0, "a", "string", '"2"'), (0, "b", "number", digits),
+        (1, "o", "object", '{"x":1,"x":2}'), (1, "s", "string", '"t"'), (1, "z", "null", "null"),
+    }
+    steps = config.exploded_steps(cfg).select(config.kwargs_is_valid(F.col("step")["transformation"]["kwargs"]).alias("ok"))
+    assert all(r.ok for r in steps.collect())
+
+
 def test_stages_and_lineage_around_a_loop(spark):
     cfg = make_config(spark, [
         ("g", [

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from stepline.operators.quality import EXPECT, EXPECT_OR_DROP, EXPECT_OR_FAIL, Rule
+from stepline.operators.schema import SchemaConflict
 from stepline.streaming.table import append_stream_to_table, maintain_key_counts, stream_rule_batches, stream_rule_totals
 from stepline.workspace import Workspace
 
@@ -79,3 +80,19 @@ def test_stream_drop_rule_cannot_hide_a_failure(spark):
     rules = [Rule("drop odd", "b IS NULL AND id = 4", EXPECT_OR_DROP), Rule("no id two", "id <> 2", EXPECT_OR_FAIL)]
     result = append_stream_to_table(ws, spark.readStream.table(ws.base_table("main.landing.edge")), "main.s.edge", rules)
     assert not result.published and "no id two" in result.error
+
+
+def test_declared_schema_shapes_a_stream(spark, landing):
+    ws, _ = landing
+    declared = "at TIMESTAMP, v DECIMAL(20,0) COMMENT 'amount', k BIGINT NOT NULL"
+    assert append_stream_to_table(ws, stream(ws), "main.s.shaped", RULES, declared_schema=declared).published
+    table = ws.table("main.s.shaped")
+    assert [(f.name, f.dataType.simpleString()) for f in table.schema] == [
+        ("at", "timestamp"), ("v", "decimal(20,0)"), ("k", "bigint"),
+    ]
+    assert table.schema["v"].metadata["comment"] == "amount" and table.count() == 5
+    # Without the drop rule, the NULL key breaks the declaration.
+    broken = append_stream_to_table(ws, stream(ws), "main.s.broken", declared_schema=declared)
+    assert not broken.published and "k NOT NULL" in broken.error
+    with pytest.raises(SchemaConflict):
+        append_stream_to_table(ws, stream(ws), "main.s.unfit", declared_schema="k BIGINT, other INT")
