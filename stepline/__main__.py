@@ -5,8 +5,11 @@
         --base-table main.landing.source_left=s3a://bucket/landing/source_left \\
         --stream-table main.landing.source_arrivals=s3a://bucket/landing/arrivals
 
-or, on a cluster, ``spark-submit --py-files stepline.zip stepline/__main__.py ...``
-with the same arguments.
+A base table that the catalog already holds is given by its name alone
+(``--base-table main.landing.source_left``).
+
+On a cluster, ``spark-submit --py-files stepline.zip stepline/__main__.py ...``
+takes the same arguments.
 
 Without ``--pipeline-id`` the id is read from the session setting ``pipeline_id``;
 with ``--all`` every pipeline of the config table runs.  The step (or pipeline)
@@ -24,14 +27,16 @@ from stepline.plans.runner import PipelineRunner
 from stepline.workspace import Workspace, shared_folder
 
 
-def _pairs(values: list[str]) -> list[tuple[str, str]]:
-    out = []
+def _add_base_tables(ws: Workspace, values: list[str], *, streamable: bool = False) -> None:
+    """Declare base tables given as NAME=PATH, or as the NAME of a table in the catalog."""
     for v in values:
         name, sep, path = v.partition("=")
-        if not sep:
-            raise SystemExit(f"expected NAME=PATH, got {v!r}")
-        out.append((name, path))
-    return out
+        if sep:
+            ws.declare_base_table(name, path, streamable=streamable)
+        elif ws.spark.catalog.tableExists(ws.names.table(name)):
+            ws.adopt_base_table(name)
+        else:
+            raise SystemExit(f"the catalog has no table {name!r}; to read files, pass NAME=PATH")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -40,17 +45,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--pipeline-id", help="pipeline to run (default: setting pipeline_id)")
     parser.add_argument("--all", action="store_true", help="run every pipeline of the config table")
     parser.add_argument("--root", help="shared folder for target files and checkpoints (default: checkpoint folder)")
-    parser.add_argument("--base-table", action="append", default=[], help="NAME=PATH of a Parquet base table")
-    parser.add_argument("--stream-table", action="append", default=[], help="NAME=PATH of a base table also read as a stream")
+    parser.add_argument("--base-table", action="append", default=[], help="NAME of a catalog table, or NAME=PATH of Parquet files")
+    parser.add_argument("--stream-table", action="append", default=[], help="the same, for a table also read as a stream")
     parser.add_argument("--parallel", type=int, default=4, help="pipelines run at once with --all")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("stepline").getOrCreate()
     ws = Workspace(spark, root=(args.root or f"{shared_folder(spark)}/stepline"))
-    for name, path in _pairs(args.base_table):
-        ws.declare_base_table(name, path)
-    for name, path in _pairs(args.stream_table):
-        ws.declare_base_table(name, path, streamable=True)
+    _add_base_tables(ws, args.base_table)
+    _add_base_tables(ws, args.stream_table, streamable=True)
 
     config_table = args.config_table or spark.conf.get("config_table", None)
     if not config_table:

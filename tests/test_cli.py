@@ -3,6 +3,8 @@
 import os
 import uuid
 
+import pytest
+
 from stepline.__main__ import main
 from stepline.plans.config import CONFIG_SCHEMA
 
@@ -23,3 +25,22 @@ def test_cli_runs_one_pipeline(spark, capsys, tmp_path):
     expected = spark.read.parquet(f"{data}/source_left.parquet").where("col2 IS NOT NULL").count()
     assert rc == 0
     assert f"published\trows={expected}" in out and "col2 present" in out
+
+
+def test_cli_reads_a_table_that_only_the_catalog_has(spark, capsys, tmp_path):
+    tag = uuid.uuid4().hex[:8]
+    spark.sql(f"CREATE DATABASE cli_{tag}")
+    spark.range(7).write.saveAsTable(f"cli_{tag}.kept")
+    step = {
+        "sources": [{"fully_qualified_name": f"main.cli_{tag}.kept", "alias": None}],
+        "transformation": {"transformation_id": "donothing_transformation", "kwargs": ""},
+        "target": {"target_type": "table", "fully_qualified_name": f"main.cli_{tag}.copied", "comment": None,
+                   "schema": None, "expectations": []},
+    }
+    spark.createDataFrame([("cli_c", None, None, [step])], CONFIG_SCHEMA).createOrReplaceTempView(f"config_{tag}")
+    run = ["--config-table", f"config_{tag}", "--pipeline-id", "cli_c", "--root", str(tmp_path), "--base-table"]
+    assert main([*run, f"main.cli_{tag}.kept"]) == 0
+    assert "published\trows=7" in capsys.readouterr().out
+    assert spark.read.table(f"cli_{tag}.kept").count() == 7
+    with pytest.raises(SystemExit, match="no table"):
+        main([*run, "main.landing.absent"])
