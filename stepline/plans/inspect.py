@@ -3,40 +3,40 @@
 Every step's DataFrame is built lazily, in run order, from the base tables and
 the (lazy) results of earlier steps; Catalyst analysis then yields its output
 schema, whether each rule condition is a valid boolean expression over it,
-and how a declared schema fits.  No Spark job runs: only config rows travel
-to the driver, where analysis happens anyway.
+and how a declared schema fits.
 
-Only config rows whose pipeline_id is unique and whose steps are non-NULL are
-inspected, as elsewhere for per-pipeline results.
+Pipelines that differ only in names and comments have one *shape*.  Spark reduces the
+config table to its distinct shapes, each is analyzed once, and the answers are joined
+back to the config rows.  So the driver's work follows the variety of the pipelines, not
+their number.
+
+Every config row with steps is covered, also where its pipeline_id is NULL or repeated;
+rows that share an id each give their own answers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stepline.functions.registry import REGISTRY, FunctionRegistry, StepContext, step_context
 from stepline.naming import TEMPORARY_VIEW
 from stepline.operators import schema as schema_ops
-from stepline.plans.graph import unique_rows, with_step_graph
+from stepline.plans.graph import with_step_graph
 from stepline.plans.runner import decode_kwargs, step_order
 from stepline.sources import bind_sources
 from stepline.workspace import Workspace
 
 SCHEMA_ROWS = (
-    "pipeline_id string, step_index int, target_name string, column_index int, column_name string, "
+    "shape string, step_index int, column_index int, column_name string, "
     "data_type string, nullable boolean, declared boolean, error string"
 )
-RULE_ROWS = (
-    "pipeline_id string, step_index int, rule_index int, rule_name string, condition string, "
-    "valid boolean, result_type string, reason string"
-)
+RULE_ROWS = "shape string, step_index int, rule_index int, valid boolean, result_type string, reason string"
 CONFORMANCE_ROWS = (
-    "pipeline_id string, step_index int, target_name string, column_name string, problem string, "
-    "declared_type string, actual_type string"
+    "shape string, step_index int, column_name string, problem string, declared_type string, actual_type string"
 )
 
 
@@ -89,17 +89,56 @@ def plan_steps(ws: Workspace, row: dict, ranks, registry: FunctionRegistry = REG
             yield StepPlan(i, step, None, f"{type(exc).__name__}: {str(exc).splitlines()[0]}")
             continue
         name = ((step.get("target") or {}).get("fully_qualified_name"))
+        plan = StepPlan(i, step, df, None)
         if name is not None:
-            datasets[name.lower()] = df
-        yield StepPlan(i, step, df, None)
-
-
-def _plans(ws: Workspace, config: DataFrame, registry: FunctionRegistry) -> Iterator[tuple[str, StepPlan]]:
-    rows = with_step_graph(unique_rows(config)).select("pipeline_id", "pipeline_name", "pipeline_description", "steps", "run_rank")
-    for r in rows.toLocalIterator():
+            declared, _ = _declared(plan)
+            fits = declared is not None and not schema_ops.schema_mismatches(df.schema, declared)
+            datasets[name.lower()] = schema_ops.apply_declared_schema(df, declared) if fits else df
+        yield plan
+
+
+def with_shape(ws: Workspace, config: DataFrame) -> DataFrame:
+    """Config rows that have steps, with ``shape_steps`` (steps without their own names) and its hash ``shape``.
+
+    A target's name becomes the position of the first step that publishes it; names of
+    base tables and of unknown sources stay.
+    """
+    targets = F.transform("steps", lambda s: F.lower(s["target"]["fully_qualified_name"]))
+
+    def renamed(name: Column) -> Column:
+        place = F.array_position(targets, F.lower(name))
+        return F.when((place > 0) & ~F.lower(name).isin(ws.base_table_names()), F.concat(F.lit("step "), place)).otherwise(name)
+
+    def bare(step: Column) -> Column:
+        target = step["target"]
+        sources = F.transform(
+            step["sources"], lambda x: x.withField("fully_qualified_name", renamed(x["fully_qualified_name"]))
+        )
+        return step.withField("sources", sources).withField(
+            "target",
+            target.withField("fully_qualified_name", renamed(target["fully_qualified_name"]))
+            .withField("comment", F.lit(None).cast("string"))
+            .withField("expectations", F.transform(target["expectations"], lambda e: e["condition"])),
+        )
+
+    rows = config.where(F.size("steps") > 0).withColumn("shape_steps", F.transform("steps", bare))
+    return rows.withColumn("shape", F.sha2(F.to_json("shape_steps"), 256))
+
+
+def _plans(ws: Workspace, shaped: DataFrame, registry: FunctionRegistry) -> Iterator[tuple[str, StepPlan]]:
+    shapes = shaped.groupBy("shape").agg(F.first("shape_steps").alias("steps"))
+    for r in with_step_graph(shapes).select("shape", "steps", "run_rank").toLocalIterator():
         row = r.asDict(recursive=True)
         for p in plan_steps(ws, row, row["run_rank"], registry):
-            yield row["pipeline_id"], p
+            yield row["shape"], p
+
+
+def _joined_back(ws: Workspace, shaped: DataFrame, found: list[tuple], columns: str) -> DataFrame:
+    """The answers for each shape on every config row of that shape; ``step`` is the row's own step."""
+    answers = ws.spark.createDataFrame(found, columns)
+    return shaped.select("pipeline_id", "steps", "shape").join(answers, "shape").withColumn(
+        "step", F.col("steps")[F.col("step_index")]
+    )
 
 
 def _declared(plan: StepPlan) -> tuple[T.StructType | None, str | None]:
@@ -115,59 +154,91 @@ def _declared(plan: StepPlan) -> tuple[T.StructType | None, str | None]:
 def step_output_schemas(ws: Workspace, config: DataFrame, registry: FunctionRegistry = REGISTRY) -> DataFrame:
     """One row per column each step would publish (declared schema applied where it fits)."""
     out = []
-    for pid, p in _plans(ws, config, registry):
-        name = p.target.get("fully_qualified_name")
+    shaped = with_shape(ws, config)
+    for shape, p in _plans(ws, shaped, registry):
         if p.df is None:
-            out.append((pid, p.index, name, None, None, None, None, None, p.error))
+            out.append((shape, p.index, None, None, None, None, None, p.error))
             continue
         schema, declared_used = p.df.schema, False
         declared, err = _declared(p)
         if declared is not None and not schema_ops.schema_mismatches(schema, declared):
             schema, declared_used = declared, True
         for j, f in enumerate(schema.fields):
-            out.append((pid, p.index, name, j, f.name, f.dataType.simpleString(), f.nullable, declared_used, err))
-    return ws.spark.createDataFrame(out, SCHEMA_ROWS)
+            out.append((shape, p.index, j, f.name, f.dataType.simpleString(), f.nullable, declared_used, err))
+    return _joined_back(ws, shaped, out, SCHEMA_ROWS).select(
+        "pipeline_id",
+        "step_index",
+        F.col("step.target.fully_qualified_name").alias("target_name"),
+        "column_index",
+        "column_name",
+        "data_type",
+        "nullable",
+        "declared",
+        "error",
+    )
+
+
+def condition_check(df: DataFrame, condition: str | None) -> tuple[bool, str | None, str | None]:
+    """Whether ``condition`` can filter the rows of ``df``, its type, and what is wrong with it."""
+    if condition is None or not condition.strip():
+        return False, None, "empty condition"
+    try:
+        kind = df.select(F.expr(condition).alias("c")).schema["c"].dataType
+        if not isinstance(kind, T.BooleanType):
+            return False, kind.simpleString(), "not a boolean expression"
+        # Aggregates pass as a column but cannot judge single rows.
+        df.where(F.expr(condition)).schema
+    except Exception as exc:
+        return False, None, f"{type(exc).__name__}: {str(exc).splitlines()[0]}"
+    return True, kind.simpleString(), None
 
 
 def rule_condition_validity(ws: Workspace, config: DataFrame, registry: FunctionRegistry = REGISTRY) -> DataFrame:
-    """For every rule: whether its condition analyzes to a boolean over its step's output."""
+    """For every rule: whether its condition can filter its step's output."""
     out = []
-    for pid, p in _plans(ws, config, registry):
-        for j, rule in enumerate(p.target.get("expectations") or []):
-            rule = rule or {}
-            cond, rname = rule.get("condition"), rule.get("name")
+    shaped = with_shape(ws, config)
+    for shape, p in _plans(ws, shaped, registry):
+        for j, condition in enumerate(p.target.get("expectations") or []):
             if p.df is None:
-                out.append((pid, p.index, j, rname, cond, None, None, f"step output unknown: {p.error}"))
-                continue
-            if cond is None or not cond.strip():
-                out.append((pid, p.index, j, rname, cond, False, None, "empty condition"))
-                continue
-            try:
-                dt = p.df.select(F.expr(cond).alias("c")).schema["c"].dataType
-            except Exception as exc:
-                out.append((pid, p.index, j, rname, cond, False, None, f"{type(exc).__name__}: {str(exc).splitlines()[0]}"))
-                continue
-            ok = isinstance(dt, T.BooleanType)
-            out.append((pid, p.index, j, rname, cond, ok, dt.simpleString(), None if ok else "not a boolean expression"))
-    return ws.spark.createDataFrame(out, RULE_ROWS)
+                out.append((shape, p.index, j, None, None, f"step output unknown: {p.error}"))
+            else:
+                out.append((shape, p.index, j, *condition_check(p.df, condition)))
+    rule = F.col("step.target.expectations")[F.col("rule_index")]
+    return _joined_back(ws, shaped, out, RULE_ROWS).select(
+        "pipeline_id",
+        "step_index",
+        "rule_index",
+        rule["name"].alias("rule_name"),
+        rule["condition"].alias("condition"),
+        "valid",
+        "result_type",
+        "reason",
+    )
 
 
 def declared_schema_conformance(ws: Workspace, config: DataFrame, registry: FunctionRegistry = REGISTRY) -> DataFrame:
     """For stored steps with a declared schema: declared columns missing, extra or of a clashing type."""
     out = []
-    for pid, p in _plans(ws, config, registry):
+    shaped = with_shape(ws, config)
+    for shape, p in _plans(ws, shaped, registry):
         ddl = p.target.get("schema")
         if p.target.get("target_type") == TEMPORARY_VIEW or ddl is None or not ddl.strip():
             continue
-        name = p.target.get("fully_qualified_name")
         declared, err = _declared(p)
         if err is not None:
-            out.append((pid, p.index, name, None, "unparseable_schema", ddl, None))
+            out.append((shape, p.index, None, "unparseable_schema", ddl, None))
             continue
         if p.df is None:
-            out.append((pid, p.index, name, None, "step_output_unknown", None, None))
+            out.append((shape, p.index, None, "step_output_unknown", None, None))
             continue
         for m in schema_ops.schema_mismatches(p.df.schema, declared):
-            out.append((pid, p.index, name, m.column, m.problem, m.declared_type, m.actual_type))
-    return ws.spark.createDataFrame(out, CONFORMANCE_ROWS)
-
+            out.append((shape, p.index, m.column, m.problem, m.declared_type, m.actual_type))
+    return _joined_back(ws, shaped, out, CONFORMANCE_ROWS).select(
+        "pipeline_id",
+        "step_index",
+        F.col("step.target.fully_qualified_name").alias("target_name"),
+        "column_name",
+        "problem",
+        "declared_type",
+        "actual_type",
+    )

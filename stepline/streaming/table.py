@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,18 +75,17 @@ class _MetricsCollector(StreamingQueryListener):
         pass
 
 
-_COLLECTORS: dict[int, _MetricsCollector] = {}
+_COLLECTORS: weakref.WeakKeyDictionary[SparkSession, _MetricsCollector] = weakref.WeakKeyDictionary()
 _COLLECTORS_LOCK = threading.Lock()
 
 
 def _collector(spark: SparkSession) -> _MetricsCollector:
-    key = id(spark)
     with _COLLECTORS_LOCK:
-        if key not in _COLLECTORS:
+        if spark not in _COLLECTORS:
             c = _MetricsCollector()
             spark.streams.addListener(c)
-            _COLLECTORS[key] = c
-        return _COLLECTORS[key]
+            _COLLECTORS[spark] = c
+        return _COLLECTORS[spark]
 
 
 # -- the guarded, observed append -------------------------------------------

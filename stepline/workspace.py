@@ -10,6 +10,7 @@ pipeline runs and that any step may read.
 from __future__ import annotations
 
 import hashlib
+import re
 import threading
 import uuid
 from dataclasses import dataclass, field
@@ -27,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate files.
 
     This is the folder named by ``spark.checkpoint.dir`` (the session's
-    checkpoint directory); when that is unset, Spark's warehouse folder, which
-    is shared storage by definition.
+    checkpoint directory).  Only a session whose executors are threads of this
+    process may leave it unset; files then go to Spark's warehouse folder.
     """
     try:
         folder = spark.sparkContext.getCheckpointDir()
@@ -38,10 +39,22 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same catalog and settings, but its own temporary views."""
+    sibling = spark.newSession()
+    own = sibling.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if own.get(key) != value and spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 # Catalog entries of declared base tables, shared by the workspaces of one session:
 # (session, path, streamable) -> Spark identifier.
 _SHARED_BASE_TABLES: dict[tuple[int, str, bool], str] = {}
@@ -66,12 +79,11 @@ class Workspace:
         return cls(spark=spark, root=f"{base}/stepline-{tag}", names=names)
 
     def isolated(self, label: str) -> "Workspace":
-        """A child workspace with the same base tables but separate target databases."""
+        """A child workspace with the same base tables, but its own target databases and temporary views."""
         self.register_pending()
         tag = uuid.uuid4().hex[:8]
         names = NameMap(catalogs=self.names.catalogs, schema_prefix=f"{self.names.schema_prefix}{tag}_")
-        child = Workspace(self.spark, f"{self.root}/{label}-{tag}", names, dict(self.base_tables))
-        return child
+        return Workspace(sibling_session(self.spark), f"{self.root}/{label}-{tag}", names, dict(self.base_tables))
 
     # -- base tables -------------------------------------------------------
 
@@ -94,6 +106,11 @@ class Workspace:
             for key in list(self._pending):
                 self._register_declared(key)
 
+    def base_table_names(self) -> list[str]:
+        """The lower-cased config names of all base tables."""
+        with self._lock:
+            return sorted({*self.base_tables, *self._pending})
+
     def is_base_table(self, name: str) -> bool:
         key = name.lower()
         with self._lock:

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stepline.jobs.common import open_workspace
 from stepline.plans import inspect
@@ -34,8 +35,6 @@ def cfg(spark):
 
 
 def with_schema(spark, cfg, ddl):
-    from pyspark.sql import functions as F
-
     steps = F.transform("steps", lambda s, i: F.when(i == 3, s.withField("target.schema", F.lit(ddl))).otherwise(s))
     return cfg.withColumn("steps", steps)
 
@@ -65,3 +64,40 @@ def test_declared_schema_conformance(spark, ws, cfg):
     schemas = [r for r in inspect.step_output_schemas(ws, good).collect() if r.step_index == 3]
     assert [(r.column_name, r.data_type, r.declared) for r in schemas] == [
         ("note", "string", True), ("col1", "bigint", True), ("col2", "bigint", True), ("flag", "boolean", True)]
+
+
+def test_aggregates_are_no_rule_conditions(spark, ws):
+    cfg = make_config(spark, [("p", [
+        ([("main.landing.source_left", "df")], ("donothing_transformation", None),
+         ("table", "main.s.a", [("expect", "aggregate", "max(col2) > 0"), ("expect", "row", "col2 > 0")])),
+    ])])
+    got = {r.rule_name: r.valid for r in inspect.rule_condition_validity(ws, cfg).collect()}
+    assert got == {"aggregate": False, "row": True}
+
+
+def test_rows_with_repeated_or_null_ids_are_covered_by_one_shape(spark, ws):
+    def copy_to(target):
+        return [([("main.landing.source_left", "df")], ("donothing_transformation", None),
+                 ("table", target, [("expect", f"rule of {target}", "col1 > 0")])),
+                ([(target, "df")], ("donothing_transformation", None), ("temporary_view", "seen", []))]
+
+    cfg = make_config(spark, [("same", copy_to("main.s.a")), ("same", copy_to("main.s.b")), (None, copy_to("main.s.c"))])
+    assert inspect.with_shape(ws, cfg).select("shape").distinct().count() == 1
+    rules = {(r.pipeline_id, r.rule_name, r.valid) for r in inspect.rule_condition_validity(ws, cfg).collect()}
+    assert rules == {("same", "rule of main.s.a", True), ("same", "rule of main.s.b", True), (None, "rule of main.s.c", True)}
+    columns = inspect.step_output_schemas(ws, cfg)
+    assert columns.where("error IS NOT NULL").count() == 0
+    assert {r.target_name for r in columns.collect()} == {"main.s.a", "main.s.b", "main.s.c", "seen"}
+
+
+def test_later_steps_see_the_declared_types(spark, ws):
+    cfg = make_config(spark, [("p", [
+        ([("main.landing.source_left", "df")], ("with_primary_key_counts", '{"primary_key_column": "col1"}'),
+         ("table", "main.s.n", [])),
+        ([("main.s.n", "df")], ("donothing_transformation", None), ("table", "main.s.m", [])),
+    ])])
+    steps = F.transform(
+        "steps", lambda s, i: F.when(i == 0, s.withField("target.schema", F.lit("count DECIMAL(20,0), col1 BIGINT"))).otherwise(s)
+    )
+    rows = inspect.step_output_schemas(ws, cfg.withColumn("steps", steps)).where("step_index = 1").collect()
+    assert {r.column_name: r.data_type for r in rows} == {"count": "decimal(20,0)", "col1": "bigint"}
