@@ -26,6 +26,7 @@ INPUTS = 3 * DIMENSIONS
 HIDDEN = 32
 MAX_TRAINING_ROWS = 20_000
 STRIPES = 16
+SLICE_BYTES = 1 << 16  # the word vectors of this much text fit a processor's cache
 
 MARK = np.zeros(256, bool)
 MARK[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
@@ -73,7 +74,7 @@ def neighbour_sums(texts: DataFrame) -> np.ndarray:
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros((ROWS, DIMENSIONS), np.float64)
         for batch in batches:
-            for at, to in text_slices(batch.column("text"), 1 << 20):
+            for at, to in text_slices(batch.column("text"), SLICE_BYTES):
                 rows, bounds = word_rows(*utf8(batch.column("text").slice(at, to - at)))
                 text = np.repeat(np.arange(to - at), np.diff(bounds))
                 seen = index.value[rows]
@@ -114,6 +115,11 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
 
     The likeness part tells repeated words from prose.  Texts without words have zeros.
     """
+    parts = [pooled_slice(texts.slice(at, to - at), vectors) for at, to in text_slices(texts, SLICE_BYTES)]
+    return np.concatenate([np.zeros((0, INPUTS), np.float32), *parts])
+
+
+def pooled_slice(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     rows, bounds = word_rows(*utf8(texts))
     counts = np.diff(bounds)
     full = np.flatnonzero(counts)
@@ -220,12 +226,10 @@ def scored(documents: DataFrame, model: QualityModel, id_column: str = "doc_id")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to in text_slices(batch.column("text"), 1 << 20):
-                part = batch.slice(at, to - at)
-                found = model.value.network.probabilities(pooled(part.column("text"), model.value.vectors))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(id_column), pa.array(found), pa.array((found >= 0.5).astype(np.int32))],
-                    [id_column, "score", "predicted"],
-                )
+            found = model.value.network.probabilities(pooled(batch.column("text"), model.value.vectors))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(id_column), pa.array(found), pa.array((found >= 0.5).astype(np.int32))],
+                [id_column, "score", "predicted"],
+            )
 
     return documents.select(id_column, "text").mapInArrow(score, f"`{id_column}` long, score double, predicted int")
