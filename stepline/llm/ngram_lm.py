@@ -1,7 +1,7 @@
 """Scores of texts under a bigram model kept as an Elias-Fano trie in shared files.
 
 The first level holds the hashes of all training words, the second one, below each word,
-the words seen after it twice or more.  Both are monotone sequences: high bits in unary,
+all words ever seen after it.  Both are monotone sequences: high bits in unary,
 low bits packed.  A successor is stored relative to its context (context number times
 vocabulary plus word number), so one search answers a pair.  Probabilities are
 interpolated with absolute discounting and kept as one byte each.
@@ -249,12 +249,10 @@ def train(texts: DataFrame) -> Trie:
             for batch in batches:
                 for at, to in text_slices(batch.column("text")):
                     own, place = np.unique(tokens(batch.column("text").slice(at, to - at))[0], return_inverse=True)
-                    number, count = trie.look_up(own)
-                    number, often = number[place].astype(np.uint64), (count > 1)[place]
+                    number = trie.look_up(own)[0][place].astype(np.uint64)
                     end = number[-1]  # a text begins after the end of another one
                     before = np.concatenate([[end], number[:-1]])
-                    often &= np.concatenate([[True], often[:-1]])  # a pair seen twice has two such words
-                    yield (before << np.uint64(32) | number)[often]
+                    yield before << np.uint64(32) | number
 
         for key, n in counted(streams()):
             cuts = np.searchsorted((key >> np.uint64(32)).astype(np.int64), trie.first)
@@ -269,7 +267,6 @@ def train(texts: DataFrame) -> Trie:
             shard = group.column("shard")[0].as_py()
             keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("pairs")]
             key, n = summed(keys, [np.frombuffer(x.as_buffer(), np.uint32).astype(np.int64) for x in group.column("n")])
-            key, n = key[n > 1], n[n > 1]
             context = (key >> np.uint64(32)).astype(np.int64) - trie.first[shard]
             word = (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
             counts = mapped(f"{folder}/words/{shard}", "counts")
@@ -288,10 +285,7 @@ def train(texts: DataFrame) -> Trie:
 
     blobs = texts.select("text").mapInArrow(pairs, "shard int, pairs binary, n binary")
     dealt = blobs.repartition(1 << bits, "shard").sortWithinPartitions("shard")
-    done = {r.shard for r in dealt.mapInArrow(write_pairs, "shard long, pairs long").collect()}
-    for shard in (i for i, n in enumerate(sizes) if n and i not in done):
-        none = np.zeros(0, np.uint64)
-        save(f"{folder}/pairs/{shard}", codes=code(none), backs=np.zeros(sizes[shard], np.uint8), **Monotone.arrays(none))
+    dealt.mapInArrow(write_pairs, "shard long, pairs long").collect()  # every word has a successor, so no shard is left out
     return Trie(*facts)
 
 

@@ -35,8 +35,8 @@ def test_scores_match_a_model_counted_by_hand(spark):
         two.update(zip([None, *words], words, strict=False))
     total, once = sum(one.values()), sum(1 for n in one.values() if n == 1)
     unseen = (once + 1) / (total + 2)
-    kept, mass = {p: n for p, n in two.items() if n > 1}, Counter()
-    for (a, _), n in kept.items():
+    mass = Counter()
+    for (a, _), n in two.items():
         mass[a] += n - ngram_lm.DISCOUNT
     assert len(found) == len(unseen_texts)
     for i, text in enumerate(unseen_texts):
@@ -46,13 +46,21 @@ def test_scores_match_a_model_counted_by_hand(spark):
         for a, b in zip([None, *words], words, strict=False):
             share = one[b] / total * (1 - unseen) if one[b] else unseen
             back = 1 - mass[a] / one[a] if one[a] else 1
-            score += math.log10(max(kept.get((a, b), 0) - ngram_lm.DISCOUNT, 0) / max(one[a], 1) + back * share)
+            score += math.log10(max(two[a, b] - ngram_lm.DISCOUNT, 0) / max(one[a], 1) + back * share)
         r = found[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(one[w] > 0 for w in words), total)
         assert r.base_score == pytest.approx(base)
         assert abs(r.score - score) <= ngram_lm.STEP * len(words)
 
 
+def test_pairs_seen_once_are_known(spark):
+    trie = ngram_lm.train(table(spark, ["one two three four"]))
+    same, turned = (r.score for r in sorted(ngram_lm.scored(table(spark, ["one two three four", "four three two one"]), trie).collect()))
+    share = 1 / 5 * (1 - 6 / 7)
+    assert same == pytest.approx(5 * math.log10(0.25 + 0.75 * share), abs=5 * ngram_lm.STEP)
+    assert turned == pytest.approx(5 * math.log10(0.75 * share), abs=5 * ngram_lm.STEP)
+
+
 def test_no_training_text_and_no_rows(spark):
     none = table(spark, ["a"]).where("doc_id < 0")
     trie = ngram_lm.train(none)
