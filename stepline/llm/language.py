@@ -153,7 +153,7 @@ def identify(documents: DataFrame, model: LanguageModel, id_column: str = "doc_i
 
     Returns the id, lang_pred (the language with the largest share), score (that share)
     and languages (the shares of the chosen set, largest first).  NULL texts and texts
-    without a letter give ``und``, 0 and no languages.  Ties go to the first language in
+    without a letter of any script give ``und``, 0 and no languages.  Ties go to the first language in
     alphabetical order.  Repeated rows give repeated results.
     """
     broadcast = documents.sparkSession.sparkContext.broadcast((model.languages, model.tables))
@@ -164,6 +164,7 @@ def identify(documents: DataFrame, model: LanguageModel, id_column: str = "doc_i
             for at, to in text_slices(batch.column("text"), 1 << 19):
                 part = batch.slice(at, to - at)
                 shares = own.shares(*own.span_scores(*utf8(part.column("text"))))
+                shares[~part.column("lettered").to_numpy(zero_copy_only=False)] = 0
                 best = shares.argmax(axis=1)
                 known = shares.sum(axis=1) > 0
                 sets = [
@@ -181,4 +182,6 @@ def identify(documents: DataFrame, model: LanguageModel, id_column: str = "doc_i
                 )
 
     columns = f"`{id_column}` long, lang_pred string, score double, languages array<struct<lang: string, share: double>>"
-    return documents.select(id_column, "text").mapInArrow(predict, columns)
+    # The model sees bytes, which cannot tell a letter from an emoji or a long dash.
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
+    return documents.select(id_column, "text", lettered).mapInArrow(predict, columns)

@@ -19,12 +19,14 @@ def test_languages_and_mixtures(spark):
     english, german = sentences(ENGLISH, 60, 1), sentences(GERMAN, 60, 2)
     labelled = table(spark, english[:40] + german[:40]).withColumn("label", F.when(F.col("doc_id") < 40, "en").otherwise("de"))
     model = LanguageModel.train(labelled.select("text", "label"))
-    texts = [*english[40:], *german[40:], " ".join(english[:4] + german[:4]), None, "", "12 %%"]
+    texts = [*english[40:], *german[40:], " ".join(english[:4] + german[:4]), None, "", "12 %%", "🎉 ❤️", "120 €", "—\u00a0…"]
     rows = [r for r in sorted(identify(table(spark, texts), model).collect())]
     assert [r.lang_pred for r in rows[:40]] == ["en"] * 20 + ["de"] * 20
     assert {x.lang for x in rows[40].languages} == {"en", "de"}
     assert [x.share for x in rows[40].languages] == pytest.approx([0.5, 0.5], abs=0.15)
-    assert [(r.lang_pred, r.score, r.languages) for r in rows[41:]] == [("und", 0.0, [])] * 3
+    assert [(r.lang_pred, r.score, r.languages) for r in rows[41:]] == [("und", 0.0, [])] * 6
+    foreign = identify(table(spark, ["漢字", "120 € é"]), model).collect()
+    assert all(r.lang_pred != "und" for r in foreign)
     assert identify(table(spark, ODD_TEXTS), model).count() == len(ODD_TEXTS)
 
 
