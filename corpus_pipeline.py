@@ -1,12 +1,14 @@
 """A training corpus from raw documents: known language, good quality, no copies, packed.
 
 Each stage takes the documents that the one before kept.  All but the last return the
-columns of the documents.
+columns of the documents.  The first one numbers documents without a doc_id, and they
+keep that number from then on.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stepline.llm import exact_dedup, jaccard_join, language, packing, quality
 from stepline.llm.jobs import documents, language_model, quality_model
@@ -16,8 +18,21 @@ from stepline.llm.subwords import default_tokenizer
 NO_LANGUAGE = "und"
 
 
+def with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give every row without a doc_id one of its own, above all that documents and labels use."""
+    nameless = docs.where("doc_id IS NULL")
+    if nameless.select("doc_id").isEmpty():
+        return docs
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    largest = docs.select("doc_id").union(labels.select("doc_id")).agg(F.max("doc_id")).first()[0] or 0
+    # Stored, as a second reading could number the rows in another way.
+    numbered = stored(nameless.withColumn("doc_id", F.monotonically_increasing_id() + largest + 1), "numbered-documents")
+    return docs.where("doc_id IS NOT NULL").unionByName(numbered)
+
+
 def of_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: NULL texts and texts without a letter."""
+    docs = with_ids(spark, docs, sf_dir)
     found = stored(language.identify(docs, language_model(docs)).select("doc_id", "lang_pred"), "languages")
     return docs.join(found.where(found.lang_pred != NO_LANGUAGE).select("doc_id"), "doc_id", "left_semi")
 
