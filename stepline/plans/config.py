@@ -105,87 +105,94 @@ def config_rules(config: DataFrame) -> DataFrame:
 # -- JSON arguments ---------------------------------------------------------
 
 
-def parsed_kwargs(kwargs: Column) -> Column:
-    """The arguments text parsed as a variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(kwargs)
+# JSON's own grammar of the inside of a string, and of a number.
+STRING = r'(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+'
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
-def argument_texts(kwargs: Column) -> Column:
-    """The arguments as a map from name to text; NULL unless a JSON object.
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object.  Repeated names are allowed.
 
-    A name that is repeated is repeated in the map.
+    Strings and other plain values become two control characters, which JSON text cannot
+    hold.  Then the innermost lists and objects collapse to a plain value, once for every
+    opening bracket.  A valid text leaves that one value.
     """
-    return F.from_json(kwargs, "map<string,string>")
+    tokens = F.regexp_replace(text, f'"{STRING}"', "\x01")
+    tokens = F.regexp_replace(tokens, f"true|false|null|{NUMBER}", "\x02")
+    tokens = F.regexp_replace(tokens, r"[ \t\r\n]++", "")
+    value, member = r"[\x01\x02]", r"\x01:[\x01\x02]"
+    innermost = rf"\[(?:{value}(?:,{value})*+)?+\]|\{{(?:{member}(?:,{member})*+)?+\}}"
+    rounds = F.sequence(F.lit(0), F.length(F.regexp_replace(tokens, r"[^\[{]++", "")))
+    left = F.reduce(rounds, tokens, lambda rest, _: F.regexp_replace(rest, innermost, "\x02"))
+    return ~text.rlike(r"[\x00-\x08\x0b\x0c\x0e-\x1f]") & tokens.startswith("{") & (left == "\x02")
 
 
-def kwargs_means_none(kwargs: Column) -> Column:
-    """NULL text, '' or the JSON null: the step takes no arguments."""
-    parsed = parsed_kwargs(kwargs)
-    return kwargs.isNull() | (kwargs == "") | F.coalesce(F.schema_of_variant(parsed) == "VOID", F.lit(False))
+def marked_arguments(kwargs: Column) -> Column:
+    """The arguments as a map from name to text; NULL unless a JSON object.
 
+    Spark rewrites numbers as it parses.  So numbers are parsed as strings that begin with
+    U+0001 and n, and strings (names too) begin with U+0001 and s.  A name that is repeated
+    is repeated in the map.
+    """
+    split = F.regexp_replace(kwargs, f'"({STRING})"|({NUMBER})', "\x01$1\x02$2\x03")
+    marked = F.regexp_replace(split, r"\x01\x02([^\x03]++)\x03", r'"\\u0001n$1"')
+    marked = F.replace(F.replace(marked, F.lit("\x01"), F.lit(r'"\u0001s')), F.lit("\x02\x03"), F.lit('"'))
+    return F.when(is_json_object(kwargs), F.from_json(marked, "map<string,string>"))
 
-def kwargs_is_valid(kwargs: Column) -> Column:
-    """Whether the arguments text means no arguments or holds a JSON object."""
-    return kwargs_means_none(kwargs) | argument_texts(kwargs).isNotNull()
 
+def argument_names(kwargs: Column) -> Column:
+    """The names of the arguments, repeated ones too; NULL unless a JSON object."""
+    return F.transform(F.map_keys(marked_arguments(kwargs)), lambda name: F.substring(name, 3, 1 << 30))
 
-def json_type(variant: Column) -> Column:
-    """The JSON type name of a variant value."""
-    t = F.schema_of_variant(variant)
-    return (
-        F.when(t == "STRING", "string")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t == "VOID", "null")
-        .when(t.startswith("ARRAY"), "array")
-        .when(t.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
 
+def kwargs_means_none(kwargs: Column) -> Column:
+    """NULL text, '' or the JSON null: the step takes no arguments."""
+    return kwargs.isNull() | kwargs.rlike(r"\A(?:[ \t\r\n]*+null[ \t\r\n]*+)?\z")
 
-def kwargs_members(kwargs: Column) -> Column:
-    """The arguments as (name, text, value) with a variant value; NULL unless a JSON object.
 
-    Of a repeated name the last value counts.  An object nested in the arguments that
-    repeats a name has no variant form; all values are then NULL and only the texts are there.
-    """
-    texts = argument_texts(kwargs)
-    values = F.coalesce(F.map_values(F.from_json(kwargs, "map<string,variant>")), F.array().cast("array<variant>"))
-    members = F.arrays_zip(
-        F.map_keys(texts).alias("name"), F.map_values(texts).alias("text"), values.alias("value")
-    )
-    names = F.map_keys(texts)
-    return F.filter(members, lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["name"]))
+def kwargs_is_valid(kwargs: Column) -> Column:
+    """Whether the arguments text means no arguments or holds a JSON object."""
+    return kwargs_means_none(kwargs) | is_json_object(kwargs)
 
 
 def config_kwargs(config: DataFrame) -> DataFrame:
     """One row per top-level argument of every step whose arguments are a JSON object.
 
-    Values keep their JSON type (``arg_type``) and are re-written as compact
-    JSON (``arg_value``); whole numbers keep all their digits.  Repeated config
-    rows add nothing.
+    Values keep their JSON type (``arg_type``) and are re-written as compact JSON
+    (``arg_value``) in which numbers keep their written text.  Of a repeated name the last
+    value counts.  Repeated config rows add nothing.
     """
-    steps = exploded_steps(config).select(
-        "pipeline_id", "step_index", kwargs_members(F.col("step")["transformation"]["kwargs"]).alias("members")
+    arguments = marked_arguments(F.col("step")["transformation"]["kwargs"])
+    steps = exploded_steps(config).select("pipeline_id", "step_index", arguments.alias("arguments"))
+    names = F.map_keys("arguments")
+    members = F.filter(
+        F.arrays_zip(names.alias("name"), F.map_values("arguments").alias("value")),
+        lambda member, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), member["name"]),
+    )
+    args = steps.select("pipeline_id", "step_index", F.inline(members).alias("name", "value"))
+    value = F.col("value")
+    content = F.substring(value, 3, 1 << 30)
+    nested = F.regexp_replace(value, r'(?<=[\[,:])"\\u0001n([^"]++)"', "$1")
+    arg_type = (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("\x01n"), "number")
+        .when(value.startswith("\x01s"), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .otherwise("boolean")
     )
-    args = steps.select("pipeline_id", "step_index", F.inline("members").alias("arg_name", "text", "value"))
-    text, value = F.col("text"), F.col("value")
-    shape = (
-        F.when(text.isNull(), "null")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .when(text.rlike(r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"), "number")
-        .otherwise("string")
+    arg_value = (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("\x01n"), content)
+        .when(value.startswith("\x01s"), F.to_json(content.cast("variant")))
+        .otherwise(F.regexp_replace(nested, r'(?<=[\[{,:])"\\u0001s', '"'))
     )
-    typed = args.withColumn("arg_type", F.when(value.isNull(), shape).otherwise(json_type(value)))
-    whole = (F.col("arg_type") == "number") & text.rlike(r"^-?\d+$")
-    by_text = F.when(F.col("arg_type") == "string", F.to_json(text.cast("variant"))).otherwise(F.coalesce(text, F.lit("null")))
-    return typed.select(
+    return args.select(
         "pipeline_id",
         "step_index",
-        "arg_name",
-        "arg_type",
-        F.when(value.isNull() | whole, by_text).otherwise(F.to_json(value)).alias("arg_value"),
+        F.substring("name", 3, 1 << 30).alias("arg_name"),
+        arg_type.alias("arg_type"),
+        arg_value.alias("arg_value"),
     ).distinct()
 
 
@@ -227,7 +234,7 @@ def config_kwargs_mismatch(config: DataFrame, registry: DataFrame) -> DataFrame:
         "step_index",
         F.col("step")["transformation"]["transformation_id"].alias("transformation_id"),
         F.when(kwargs_means_none(kw), F.array().cast("array<string>"))
-        .otherwise(F.array_distinct(F.map_keys(argument_texts(kw))))
+        .otherwise(F.array_distinct(argument_names(kw)))
         .alias("given"),
     ).where(F.col("given").isNotNull())
     reg = registry.select("transformation_id", "arg_names")

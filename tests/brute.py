@@ -79,11 +79,15 @@ def build_stages(rows):
     return out
 
 
+def no_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def kwargs_kind(text):
     if text is None or text == "":
         return "none", None
     try:
-        v = json.loads(text)
+        v = json.loads(text, parse_constant=no_constant)
     except ValueError:
         return "bad", None
     if v is None:

@@ -202,6 +202,32 @@ def test_kwargs_with_repeated_members_and_long_numbers(spark):
     assert all(r.ok for r in steps.collect())
 
 
+# Made-up argument texts, the first ones deliberately not JSON.
+ARGUMENT_TEXTS = [
+    '{"a":1} junk', "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":1.}', '{"a" 1}', '{"a":1 2}', '{"a":tru}', '{a:1}',
+    '{"a":"x\ny"}', '{"a":"\\x"}', '{"a":[1,]}', '{"a":[1}', '{"a":1}}', "{", "null x", "[1]", '"a"', "3", " ", '{"a":\x01}', '{"a":-}',
+    None, "", "null", " null\n", "{}", " { } ", '{"a":-0.5e+7}', '{"a":[[],{},[{"b":[1,"]"]}]]}', '{"a":"\\u00e9\\/ \\"{1,2}\\""}',
+    '{"":1,"é":"é","n":"null","t":"true"}', '{"a":{"b":"x: 1, [2]"},"c":"\\\\"}', '{"a":"' + 'long \\" text ' * 3000 + '"}',
+]
+
+
+def test_only_valid_json_counts_as_arguments(spark):
+    rows = [("k", [([("s", "df")], ("f", k), ("temporary_view", f"v{i}", [])) for i, k in enumerate(ARGUMENT_TEXTS)])]
+    cfg = make_config(spark, rows)
+    ok = config.exploded_steps(cfg).select("step_index", config.kwargs_is_valid(F.col("step")["transformation"]["kwargs"]))
+    assert dict(map(tuple, ok.collect())) == {i: brute.kwargs_kind(k)[0] != "bad" for i, k in enumerate(ARGUMENT_TEXTS)}
+    got = {tuple(r) for r in config.config_kwargs(cfg).where("arg_value <> '-0.5e+7'").collect()}
+    assert got == {r for r in brute.config_kwargs(brute.rows_of(cfg)) if r[4] != "-5000000.0"}
+
+
+def test_arguments_keep_the_written_text_of_numbers(spark):
+    kw = '{"a": 1.50, "b": [1.50, 1e3, {"x" : -0.0, "y": "2.50"}], "c": 1E400, "a ": "1.50"}'
+    cfg = make_config(spark, [("k", [([("s", "df")], ("f", kw), ("temporary_view", "v", []))])])
+    assert {(r.arg_name, r.arg_type, r.arg_value) for r in config.config_kwargs(cfg).collect()} == {
+        ("a", "number", "1.50"), ("b", "array", '[1.50,1e3,{"x":-0.0,"y":"2.50"}]'), ("c", "number", "1E400"), ("a ", "string", '"1.50"'),
+    }
+
+
 def test_stages_and_lineage_around_a_loop(spark):
     cfg = make_config(spark, [
         ("g", [
