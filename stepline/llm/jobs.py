@@ -16,6 +16,7 @@ from stepline.llm import (
     exact_dedup,
     jaccard_join,
     language,
+    mixing,
     ngram_lm,
     packing,
     quality,
@@ -105,3 +106,14 @@ def segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best piece segmentations of every document."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return segmentation.segmented(documents(spark, data_dir), model_file)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that repeats the corpus one and a half times.
+
+    The sources weigh 3, 1 and 2 in turn, and no document is taken more than twice.
+    """
+    docs = documents(spark, data_dir)
+    found = mixing.planned_copies(docs, mixing.cycled_weights(docs, [3.0, 1.0, 2.0]), share=1.5, most=2.0)
+    taken = F.col("size") * F.col("copies")
+    return found.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
