@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stepline.llm import (
     conversations,
+    divergence,
     exact_dedup,
     jaccard_join,
     language,
@@ -117,3 +118,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     found = mixing.planned_copies(docs, mixing.cycled_weights(docs, [3.0, 1.0, 2.0]), share=1.5, most=2.0)
     taken = F.col("size") * F.col("copies")
     return found.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and which terms stand out."""
+    return divergence.source_divergence(documents(spark, data_dir))

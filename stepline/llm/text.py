@@ -91,6 +91,36 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(out), bounds
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of bytes not marked in ``apart`` starts and ends; none spans two texts."""
+    solid = np.zeros(len(data) + 1, bool)
+    np.logical_not(apart[data], out=solid[:-1])
+    begins = solid[:-1].copy()
+    begins[1:] &= ~solid[:-2]
+    heads = offsets[:-1][offsets[:-1] < len(data)]
+    begins[heads] = solid[heads]
+    ends = solid[:-1] & ~solid[1:]
+    tails = offsets[1:][offsets[1:] > 0] - 1
+    ends[tails] = solid[tails]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the given pieces of the data (sorted, apart from each other, none empty)."""
+    out = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(starts, starts[at] + CHUNK_BYTES)))
+        lengths = ends[at:to] - starts[at:to]
+        own = np.cumsum(lengths) - lengths
+        place = np.arange(own[-1] + lengths[-1]) - np.repeat(own, lengths)
+        part = BYTE_CODE[data[place + np.repeat(starts[at:to], lengths)]]
+        part *= _Powers.upto(int(lengths.max()))[place]
+        out[at:to] = np.add.reduceat(part, own)
+        at = to
+    return mix(out)
+
+
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the runs of ``width`` words in each text, and their n + 1 bounds.
 
