@@ -35,6 +35,7 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 FOLD = np.arange(256)
 FOLD[65:91] += 32
 BYTE_CODE = np.where(SPACE, np.uint64(0), odd_constants(256, 7)[FOLD])
+CASED_CODE = np.where(SPACE, np.uint64(0), odd_constants(256, 7))
 POWER = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
@@ -65,8 +66,12 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, and the n + 1 bounds of each text's words."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words, and the n + 1 bounds of each text's words.
+
+    Without ``fold``, A-Z differ from a-z.
+    """
+    codes = BYTE_CODE if fold else CASED_CODE
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     solid = ~SPACE[data]
@@ -82,7 +87,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         to = max(at + 1, int(np.searchsorted(starts, starts[at] + CHUNK_BYTES)))
         end = starts[to] if to < len(starts) else len(data)
         own = starts[at:to] - starts[at]
-        part = BYTE_CODE[data[starts[at] : end]]
+        part = codes[data[starts[at] : end]]
         lengths = np.diff(own, append=end - starts[at])
         place = np.arange(len(part)) - np.repeat(own, lengths)
         part *= _Powers.upto(int(lengths.max()))[place]
