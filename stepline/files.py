@@ -7,6 +7,7 @@ so these work wherever the cluster's storage is.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +52,36 @@ def parent_and_name(path: str) -> tuple[str, str]:
     stripped = path.rstrip("/")
     head, _, tail = stripped.rpartition("/")
     return head or "/", tail
+
+
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see complete or not at all."""
+    fs, hpath = _path(spark, path)
+    unfinished = hpath.suffix(f".{uuid.uuid4().hex}.unfinished")
+    out = fs.create(unfinished, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    if fs.exists(hpath) or not fs.rename(unfinished, hpath):
+        raise FileExistsError(path)
+
+
+def read_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    fs, hpath = _path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``; none if it does not exist."""
+    fs, hpath = _path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))

@@ -316,3 +316,36 @@ JOIN bases b ON b.pipeline_id = u.pipeline_id AND b.step_index = u.anc
 WHERE s.step.target.fully_qualified_name IS NOT NULL
 """
 )
+
+STREAM_ARRIVALS_TO_TABLE = "SELECT * FROM source_arrivals WHERE col1 IS NOT NULL"
+
+STREAM_GUARDED_APPEND = "SELECT * FROM source_arrivals WHERE col2 IS NOT NULL"
+
+STREAM_DECLARED_SCHEMA = """
+SELECT event_time, col1, col2::DECIMAL(20,0) AS col2, note, source_file, arrival_time FROM source_arrivals
+"""
+
+STREAM_QUARANTINE = """
+SELECT *, list_filter([CASE WHEN col1 IS NULL THEN 'key present' END, CASE WHEN col2 IS NULL THEN 'value present' END],
+                      lambda x: x IS NOT NULL) AS broken_rules
+FROM source_arrivals WHERE col1 IS NULL OR col2 IS NULL
+"""
+
+STREAM_KEY_COUNTS = "SELECT col1, count(*)::BIGINT AS count FROM source_arrivals GROUP BY col1"
+
+STREAM_RULE_METRICS = """
+WITH flags AS (
+  SELECT col1 IS NOT NULL AS key_present, coalesce(arrival_time <= event_time + INTERVAL 1 DAY, false) AS not_late
+  FROM source_arrivals)
+SELECT 0 AS position, 'key present' AS rule_name, 'expect_or_drop' AS action,
+       count(*) FILTER (WHERE key_present) AS passed, count(*) FILTER (WHERE NOT key_present) AS failed FROM flags
+UNION ALL
+SELECT 1, 'not late', 'expect', count(*) FILTER (WHERE not_late), count(*) FILTER (WHERE NOT not_late) FROM flags
+"""
+
+STREAM_HOURLY_TOTALS = """
+WITH records AS (SELECT DISTINCT col1, col2, note, event_time FROM source_arrivals)
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS event_hour, count(*) AS record_count,
+       count(DISTINCT col1) AS key_count, sum(col2)::DECIMAL(38,0) AS total_col2
+FROM records GROUP BY 1
+"""

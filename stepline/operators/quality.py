@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -200,15 +201,22 @@ def rule_flags(df: DataFrame, rules: Sequence[Rule], names: Sequence[str]) -> Da
     return with_rule_flags(df, rules, names)
 
 
+def broken_drop_rules(rules: Sequence[Rule], flags: Sequence[str]) -> Column:
+    """The names of the drop rules that a flagged row breaks, in rule order; unnamed rules are left out."""
+    names = [F.when(~F.col(f), F.lit(r.name).cast("string")) for r, f in zip(rules, flags) if r.drops]
+    return F.array_compact(F.array(*names)).cast("array<string>")
+
+
+def kept_by_drop_rules(rules: Sequence[Rule], flags: Sequence[str]) -> Column:
+    """Whether a flagged row passes every drop rule."""
+    return reduce(lambda a, b: a & b, [F.col(f) for r, f in zip(rules, flags) if r.drops], F.lit(True))
+
+
 def quarantined_rows(df: DataFrame, rules: Sequence[Rule], column: str = "broken_rules") -> DataFrame:
     """Rows breaking at least one drop rule, with the names of the drop rules they break.
 
     Names are listed in rule order; warn and fail rules never appear.
     """
-    drop_rules = [r for r in rules if r.drops]
-    if not drop_rules:
-        return df.withColumn(column, F.array().cast("array<string>")).where(F.lit(False))
-    broken = F.array_compact(
-        F.array(*[F.when(~r.holds(), F.lit(r.name)).otherwise(F.lit(None).cast("string")) for r in drop_rules])
-    )
-    return df.withColumn(column, broken).where(F.size(F.col(column)) > 0)
+    flags = flag_names(rules)
+    flagged = with_rule_flags(df, rules, flags).where(~kept_by_drop_rules(rules, flags))
+    return flagged.withColumn(column, broken_drop_rules(rules, flags)).drop(*flags)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,7 @@ def _numeric_rank(dt: T.DataType) -> int | None:
 
 
 def _integral_digits(dt: T.DataType) -> int | None:
-    digits = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 20}
+    digits = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
     for cls, n in digits.items():
         if isinstance(dt, cls):
             return n
@@ -115,24 +115,30 @@ class SchemaConflict(ValueError):
         super().__init__(f"result does not fit the declared schema ({detail})")
 
 
-def apply_declared_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
-    """Project ``df`` onto the declared names, order and types, with comments attached.
+def declared_columns(schema: T.StructType, declared: T.StructType) -> list[Column]:
+    """The columns of ``schema`` under the declared names, order and types, with comments attached.
 
-    Raises :class:`SchemaConflict` if the result does not fit.  Nullability is
-    not changed here; NOT NULL columns are checked on the data when publishing.
+    Raises :class:`SchemaConflict` if they do not fit.  Nullability is not changed here;
+    NOT NULL columns are checked on the data when publishing.
     """
-    problems = schema_mismatches(df.schema, declared)
+    problems = schema_mismatches(schema, declared)
     if problems:
         raise SchemaConflict(problems)
-    have = {f.name.lower(): f.name for f in df.schema.fields}
+    have = {f.name.lower(): f for f in schema.fields}
     cols = []
     for f in declared.fields:
-        src = F.col(f"`{have[f.name.lower()]}`")
-        if df.schema[have[f.name.lower()]].dataType != f.dataType:
-            src = src.cast(f.dataType)
+        source = have[f.name.lower()]
+        column = F.col(f"`{source.name}`")
+        if source.dataType != f.dataType:
+            column = column.cast(f.dataType)
         meta = {"comment": f.metadata["comment"]} if "comment" in f.metadata else {}
-        cols.append(src.alias(f.name, metadata=meta))
-    return df.select(*cols)
+        cols.append(column.alias(f.name, metadata=meta))
+    return cols
+
+
+def apply_declared_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
+    """Project ``df`` onto the declared columns; see :func:`declared_columns`."""
+    return df.select(*declared_columns(df.schema, declared))
 
 
 def not_null_columns(declared: T.StructType | None) -> list[str]:

@@ -1,143 +1,47 @@
 """Streaming tables: append a stream to a table with quality rules, exactly once.
 
-A ``table`` target whose function returns a streaming DataFrame is fed by a
-Structured Streaming query with
-
-* a Parquet file sink at the table's folder, whose commit log makes each
-  micro-batch visible all at once or not at all, and a checkpoint that lets a
-  restart resume where the last committed batch ended (no row twice, new
-  files picked up);
-* one projection of rule flags, an ``observe`` of every rule's counts, and
-  **one** filter that is either the drop decision or ``raise_error`` when a
-  fail rule is broken.  Guard and drop share one expression, so a drop rule
-  can never filter away the row that should have stopped the stream, and a
-  batch with a broken fail rule commits nothing;
-* per-batch rule counts taken from the query's progress and stored beside
-  the checkpoint, keyed by batch id, so totals survive restarts and a batch
-  re-run after a crash is not counted twice.
-
-``trigger(availableNow=True)`` processes what has landed and stops, which
-suits scheduled runs; the same plan runs continuously with another trigger.
+A ``table`` target whose function returns a streaming DataFrame is fed one micro-batch at a
+time.  Each batch is written once, with the rules counted on the way; rows that break a drop
+rule are left out or set aside in a side table.  The batch's rows in both tables and its rule
+counts then become valid together (see :mod:`stepline.streaming.commits`).  All rules see
+every row, so a drop can never hide a broken fail rule; that stops the stream, and nothing of
+the batch counts.
+
+``trigger(availableNow=True)`` processes what has landed and stops, which suits scheduled runs.
 """
 
 from __future__ import annotations
 
-import threading
 import uuid
-import weakref
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql import types as T
 
+from stepline import files
 from stepline.operators import quality, schema as schema_ops
 from stepline.operators.quality import Rule, RuleResult
-from stepline.targets.publishing import FAILED, PUBLISHED, StepResult, check_target, point_table, write_and_swap
+from stepline.streaming.commits import Commit, CommitLog, PartTable, fresh_batch_folder, run_stream
+from stepline.targets.publishing import FAILED, PUBLISHED, StepResult, check_target, counted_or_aggregated
 from stepline.workspace import Workspace
 
-METRICS_SCHEMA = "batch_id bigint, position int, rule_name string, action string, passed bigint, failed bigint"
-
-
-# -- collecting observed metrics of every micro-batch ----------------------
-
-
-class _MetricsCollector(StreamingQueryListener):
-    """Keeps the observed metrics of every batch of the queries it is asked to watch."""
-
-    def __init__(self):
-        self._lock = threading.Lock()
-        self._by_query: dict[str, dict[int, dict]] = {}
-
-    def watch(self, query_id: str) -> None:
-        with self._lock:
-            self._by_query.setdefault(query_id, {})
-
-    def take(self, query_id: str) -> dict[int, dict]:
-        with self._lock:
-            return self._by_query.pop(query_id, {})
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        p = event.progress
-        qid = str(p.id)
-        with self._lock:
-            if qid in self._by_query:
-                for name, row in (p.observedMetrics or {}).items():
-                    self._by_query[qid].setdefault(int(p.batchId), {})[name] = row.asDict()
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
-
-
-_COLLECTORS: weakref.WeakKeyDictionary[SparkSession, _MetricsCollector] = weakref.WeakKeyDictionary()
-_COLLECTORS_LOCK = threading.Lock()
-
-
-def _collector(spark: SparkSession) -> _MetricsCollector:
-    with _COLLECTORS_LOCK:
-        if spark not in _COLLECTORS:
-            c = _MetricsCollector()
-            spark.streams.addListener(c)
-            _COLLECTORS[spark] = c
-        return _COLLECTORS[spark]
-
-
-# -- the guarded, observed append -------------------------------------------
-
-
-def guarded_filter(rules: Sequence[Rule], flags: Sequence[str], required: Sequence[str] = ()) -> Column:
-    """Keep rows passing every drop rule; raise, naming the rules, if a fail rule is broken.
-
-    A kept row with a NULL in a ``required`` column raises too.
-    """
-    fail = [(r, f) for r, f in zip(rules, flags) if r.fails]
-    drop = [F.col(f) for r, f in zip(rules, flags) if r.drops]
-    keep = F.lit(True)
-    for c in drop:
-        keep = keep & c
-    for name in required:
-        empty = F.raise_error(F.lit(f"{name} NOT NULL broken; the micro-batch was not committed")).cast("boolean")
-        keep = F.when(keep & F.col(f"`{name}`").isNull(), empty).otherwise(keep)
-    if not fail:
-        return keep
-    broken_any = F.lit(False)
-    for _, f in fail:
-        broken_any = broken_any | ~F.col(f)
-    names = F.concat_ws(", ", F.array_compact(F.array(*[F.when(~F.col(f), F.lit(repr(r.name))) for r, f in fail])))
-    message = F.concat(F.lit("expect_or_fail: rule "), names, F.lit(" broken; the micro-batch was not committed"))
-    return F.when(broken_any, F.raise_error(message).cast("boolean")).otherwise(keep)
-
-
-def _metrics_rows(rules: Sequence[Rule], batches: dict[int, dict], obs_name: str) -> list[tuple]:
-    rows = []
-    for batch_id, by_name in sorted(batches.items()):
-        m = by_name.get(obs_name)
-        if m is None:
-            continue
-        total = int(m.get("rows") or 0)
-        for i, r in enumerate(rules):
-            failed = int(m.get(f"failed_{i}") or 0)
-            rows.append((batch_id, i, r.name, r.action, total - failed, failed))
-    return rows
+BATCH, OUTCOME = "stepline_batch", "stepline_outcome"
+KEPT, DROPPED = "kept", "dropped"
+BROKEN_RULES = "broken_rules"
 
 
-def metrics_folder(ws: Workspace, name: str) -> str:
-    return f"{ws.checkpoint_folder(name)}_rule_metrics"
+def parts_name(name: str) -> str:
+    """The table that holds the files which the view ``name`` shows."""
+    return f"{name}_parts"
 
 
 def stream_rule_batches(ws: Workspace, name: str) -> DataFrame:
-    """Rule counts of a streaming target per committed micro-batch, each batch once.
+    """Rule counts of a streaming target per committed micro-batch.
 
     Columns: batch_id, position, rule_name, action, passed, failed.
     """
-    per_batch = ws.spark.read.schema(METRICS_SCHEMA).parquet(metrics_folder(ws, name))
-    return per_batch.dropDuplicates(["batch_id", "position"])
+    return CommitLog(ws, name).rule_counts()
 
 
 def stream_rule_totals(ws: Workspace, name: str) -> DataFrame:
@@ -145,9 +49,8 @@ def stream_rule_totals(ws: Workspace, name: str) -> DataFrame:
 
     Columns: position, rule_name, action, passed, failed.
     """
-    once = stream_rule_batches(ws, name)
-    return once.groupBy("position", "rule_name", "action").agg(
-        F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed")
+    return stream_rule_batches(ws, name).groupBy("position", "rule_name", "action").agg(
+        F.sum("passed").alias("passed"), F.sum("failed").alias("failed")
     )
 
 
@@ -158,112 +61,79 @@ def append_stream_to_table(
     rules: Sequence[Rule] = (),
     comment: str | None = None,
     declared_schema: str | None = None,
+    quarantine: str | None = None,
 ) -> StepResult:
     """Append everything that has landed in ``stream`` to table ``name``, rules applied.
 
-    A declared schema sets the names, order, types and comments of the columns; a stream
-    that does not fit it raises ``SchemaConflict`` before anything is read.
+    With ``quarantine``, rows that break a drop rule go to that table, with the names of these
+    rules in ``broken_rules``.  A declared schema sets the names, order, types and comments of
+    the columns; a stream that does not fit it raises ``SchemaConflict`` before anything is read.
 
-    Returns the per-rule counts of the batches this run committed; on a
-    broken fail rule the status is failed and the offending batch adds nothing.
+    Returns the per-rule counts of the batches this run committed.  On a broken fail rule,
+    or a NULL that a kept row has in a NOT NULL column, the status is failed.
     """
     check_target("table", name)
+    if quarantine is not None:
+        check_target("table", quarantine)
     if not stream.isStreaming:
         raise ValueError("append_stream_to_table needs a streaming DataFrame")
-    spark = ws.spark
     rules = list(rules)
     flags = quality.flag_names(rules)
-    cols = [F.col(f"`{c}`") for c in stream.columns]
+    kept = quality.kept_by_drop_rules(rules, flags)
     declared = schema_ops.parse_declared_schema(declared_schema)
-    not_null = schema_ops.not_null_columns(declared)
-    if declared is not None:
-        schema_ops.apply_declared_schema(stream, declared)
-    obs_name = f"rules_{uuid.uuid4().hex[:8]}"
-    checked = (
-        quality.with_rule_flags(stream, rules, flags)
-        .observe(obs_name, *quality.rule_metric_columns(rules, flags))
-        .filter(guarded_filter(rules, flags, not_null))
-        .select(*cols)
-    )
-    if declared is not None:
-        checked = schema_ops.apply_declared_schema(checked, declared)
-    data = f"{ws.target_folder(name)}/stream"
-    checkpoint = ws.checkpoint_folder(name)
-    collector = _collector(spark)
-    writer = checked.writeStream.format("parquet").option("path", data).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
-    collector.watch(str(query.id))
+    required = schema_ops.not_null_columns(declared)
+    columns = [F.col(f"`{c}`") for c in stream.columns] if declared is None else schema_ops.declared_columns(stream.schema, declared)
+    schema = stream.select(*columns).schema
+    by_batch = T.StructType([T.StructField(BATCH, T.LongType())])
+    target = PartTable(parts_name(name), schema, by_batch, name, comment)
+    tables = [target]
+    if quarantine is not None:
+        with_rules = T.StructType([*schema.fields, T.StructField(BROKEN_RULES, T.ArrayType(T.StringType()))])
+        tables.append(PartTable(parts_name(quarantine), with_rules, by_batch, quarantine))
+
+    def write_batch(batch: DataFrame, batch_id: int, last: Commit | None) -> Commit:
+        flagged = quality.with_rule_flags(batch, rules, flags)
+        counts = quality.rule_metric_columns(rules, flags)
+        counts += [F.count_if(kept & F.col(f"`{c}`").isNull()).alias(f"null_{i}") for i, c in enumerate(required)]
+        observation = Observation(f"rules_{uuid.uuid4().hex[:8]}")
+        observed = flagged.observe(observation, *counts)
+        folder = fresh_batch_folder(ws, name, batch_id)
+        if quarantine is None:
+            observed.where(kept).select(*columns).write.parquet(f"{folder}/{OUTCOME}={KEPT}")
+        else:
+            outcome = F.when(kept, KEPT).otherwise(DROPPED).alias(OUTCOME)
+            rows = observed.select(*columns, quality.broken_drop_rules(rules, flags).alias(BROKEN_RULES), outcome)
+            rows.write.partitionBy(OUTCOME).parquet(folder)
+        found = counted_or_aggregated(observation, flagged, counts)
+        results = quality.results_from_metrics(rules, found)
+        broken = quality.broken_fail_rules(results) + [
+            RuleResult(len(rules) + i, f"{c} NOT NULL", quality.EXPECT_OR_FAIL, 0, found[f"null_{i}"])
+            for i, c in enumerate(required)
+            if found[f"null_{i}"]
+        ]
+        if broken:
+            files.delete_own_directory(ws.spark, folder)
+            raise quality.RuleViolation(broken, name)
+        n_kept, n_dropped = found["rows"] - found["dropped"], found["dropped"]
+        outcomes = [(target, n_kept, KEPT), *((side, n_dropped, DROPPED) for side in tables[1:])]
+        parts = [(table.name, {BATCH: batch_id}, f"{folder}/{OUTCOME}={o}") for table, n, o in outcomes if n]
+        counted = [
+            {"position": r.position, "rule_name": r.name, "action": r.action, "passed": r.passed, "failed": r.failed}
+            for r in results
+        ]
+        return Commit(batch_id, parts, counted, (last.total_rows if last else 0) + n_kept)
+
+    made: list[Commit] = []
     error = None
     try:
-        query.awaitTermination()
+        run_stream(ws, stream, name, tables, write_batch, made)
     except Exception as exc:
         error = f"{type(exc).__name__}: {exc}"
-    batches = collector.take(str(query.id))
-    for p in query.recentProgress:
-        for metric_name, row in (p.observedMetrics or {}).items():
-            batches.setdefault(int(p.batchId), {}).setdefault(metric_name, row.asDict())
-    rows = _metrics_rows(rules, batches, obs_name)
-    if rows:
-        spark.createDataFrame(rows, METRICS_SCHEMA).write.mode("append").parquet(metrics_folder(ws, name))
-    results = _totals(rules, rows)
+    results = [
+        RuleResult(i, r.name, r.action, *(sum(c.rules[i][k] for c in made) for k in ("passed", "failed")))
+        for i, r in enumerate(rules)
+    ]
     if error is not None:
         return StepResult(FAILED, None, results, error)
-
-    ident = ws.names.table(name)
-    if not spark.catalog.tableExists(ident) or _location(spark, ident) != _qualified(spark, data):
-        point_table(ws, name, data, checked.schema, comment, not_null)
-    else:
-        spark.catalog.refreshTable(ident)
-    rows_now = spark.read.table(ident).count()
-    return StepResult(PUBLISHED, rows_now, results, location=data)
-
-
-def _totals(rules: Sequence[Rule], rows: list[tuple]) -> list[RuleResult]:
-    out = []
-    for i, r in enumerate(rules):
-        passed = sum(x[4] for x in rows if x[1] == i)
-        failed = sum(x[5] for x in rows if x[1] == i)
-        out.append(RuleResult(i, r.name, r.action, passed, failed))
-    return out
-
-
-def _location(spark: SparkSession, ident: str) -> str | None:
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect():
-        if row.col_name == "Location":
-            return row.data_type
-    return None
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    from stepline import files
-
-    return files.qualify(spark, path)
-
-
-# -- stateful key counts over a stream ------------------------------------
-
-
-def maintain_key_counts(ws: Workspace, stream: DataFrame, keys, name: str, comment: str | None = None) -> str:
-    """Keep table ``name`` equal to the row count per key of everything ``stream`` has delivered.
-
-    The running counts live in the stream's state store, checkpointed beside
-    the target, so a restart continues from the last committed batch.  After
-    each micro-batch the complete counts are published to the target (staged
-    write, then switch), which makes a re-run batch harmless.
-    """
-    from stepline.operators.transforms import key_counts
-
-    counts = key_counts(stream, keys)
-
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        write_and_swap(ws, name, batch, comment=comment)
-
-    query = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", ws.checkpoint_folder(name))
-        .foreachBatch(publish_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return ws.names.table(name)
+    last = CommitLog(ws, name).last()
+    return StepResult(PUBLISHED, last.total_rows if last else 0, results, location=ws.target_folder(name))

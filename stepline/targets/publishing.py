@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,7 +88,8 @@ def publish_view(ws: Workspace, df: DataFrame, name: str, rules: Sequence[Rule]
 # -- stored targets ---------------------------------------------------------
 
 
-def _metrics_or_aggregate(obs: Observation, flagged: DataFrame, metrics_cols) -> dict:
+def counted_or_aggregated(obs: Observation, flagged: DataFrame, metrics_cols) -> dict:
+    """The observed counts of a finished write."""
     try:
         return dict(obs.get)
     except Exception:
@@ -104,6 +105,13 @@ def _same_layout(old: T.StructType, new: T.StructType) -> bool:
     return key(old) == key(new)
 
 
+def drop_entry(spark: SparkSession, ident: str) -> None:
+    """Remove a table or view from the catalog, if it is there; its files stay."""
+    if spark.catalog.tableExists(ident):
+        kind = "VIEW" if spark.catalog.getTable(ident).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {ident}")
+
+
 def point_table(
     ws: Workspace,
     name: str,
@@ -122,12 +130,11 @@ def point_table(
     ident = ws.names.table(name)
     ws.ensure_database(name)
     comment = comment or ""
-    exists = spark.catalog.tableExists(ident)
+    exists = spark.catalog.tableExists(ident) and spark.catalog.getTable(ident).tableType != "VIEW"
     if exists and _same_layout(spark.read.table(ident).schema, schema):
         spark.sql(f"ALTER TABLE {ident} SET LOCATION {sql_string(location)}")
     else:
-        if exists:
-            spark.sql(f"DROP TABLE {ident}")
+        drop_entry(spark, ident)
         spark.catalog.createTable(ident, path=location, source="parquet", schema=schema, description=comment)
     props = {"comment": comment, NOT_NULL_PROPERTY: ",".join(not_null)}
     prop_sql = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items())
@@ -197,7 +204,7 @@ def publish_stored(
 
     location = fresh_location(ws, name)
     shaped.write.parquet(location)
-    metrics = _metrics_or_aggregate(obs, flagged, metrics_cols)
+    metrics = counted_or_aggregated(obs, flagged, metrics_cols)
     results = quality.results_from_metrics(rules, metrics)
     broken = quality.broken_fail_rules(results)
     null_counts = {col: int(metrics.get(f"null_{i}") or 0) for i, col in enumerate(not_null)}

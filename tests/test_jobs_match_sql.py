@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from stepline.jobs import configs, feeds, reference_sql as sql, rules, targets
+from stepline.jobs import configs, feeds, reference_sql as sql, rules, streams, targets
 from tests.oracle import assert_same
 
 CASES = [
@@ -49,6 +49,13 @@ CASES = [
     (configs.config_dependency_edges, sql.CONFIG_DEPENDENCY_EDGES),
     (configs.config_cycles, sql.CONFIG_CYCLES),
     (configs.config_target_lineage, sql.CONFIG_TARGET_LINEAGE),
+    (streams.stream_arrivals_to_table, sql.STREAM_ARRIVALS_TO_TABLE),
+    (streams.stream_guarded_append, sql.STREAM_GUARDED_APPEND),
+    (streams.stream_declared_schema, sql.STREAM_DECLARED_SCHEMA),
+    (streams.stream_quarantine, sql.STREAM_QUARANTINE),
+    (streams.stream_key_counts, sql.STREAM_KEY_COUNTS),
+    (streams.stream_rule_metrics, sql.STREAM_RULE_METRICS),
+    (streams.stream_hourly_totals, sql.STREAM_HOURLY_TOTALS),
 ]
 
 DATASETS = ["sf0.01", "odd"]

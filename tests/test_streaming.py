@@ -6,7 +6,7 @@ import pytest
 
 from stepline.operators.quality import EXPECT, EXPECT_OR_DROP, EXPECT_OR_FAIL, Rule
 from stepline.operators.schema import SchemaConflict
-from stepline.streaming.table import append_stream_to_table, maintain_key_counts, stream_rule_batches, stream_rule_totals
+from stepline.streaming import append_stream_to_table, maintain_key_counts, stream_rule_batches, stream_rule_totals
 from stepline.workspace import Workspace
 
 SCHEMA = "k BIGINT, v BIGINT, at TIMESTAMP"
