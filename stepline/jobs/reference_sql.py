@@ -349,3 +349,71 @@ SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS event_hour, count(*) AS recor
        count(DISTINCT col1) AS key_count, sum(col2)::DECIMAL(38,0) AS total_col2
 FROM records GROUP BY 1
 """
+
+RELEASE_QUARANTINED_ROWS = """
+SELECT * FROM source_left
+WHERE col2 IS NOT NULL AND (tag IS NULL OR lower(trim(tag, ' ')) IN ('web','store','partner','api','batch'))
+"""
+
+REMOVE_OLD_VERSIONS = "SELECT * FROM source_left WHERE col2 >= 0"
+
+ARRIVALS_HISTORY = """
+WITH events AS (
+  SELECT * FROM source_arrivals WHERE col1 IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY col1, event_time
+                             ORDER BY arrival_time DESC, col2 DESC NULLS LAST, note DESC NULLS LAST) = 1),
+marked AS (
+  SELECT *, lag(1) OVER w IS NULL OR col2 IS DISTINCT FROM lag(col2) OVER w OR note IS DISTINCT FROM lag(note) OVER w AS begins
+  FROM events WINDOW w AS (PARTITION BY col1 ORDER BY event_time)),
+numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY col1 ORDER BY event_time) AS version FROM marked),
+versions AS (
+  SELECT col1, version, min(event_time) AS valid_from, any_value(col2) AS col2, any_value(note) AS note, count(*) AS event_count
+  FROM numbered GROUP BY col1, version)
+SELECT col1, valid_from, lead(valid_from) OVER (PARTITION BY col1 ORDER BY valid_from) AS valid_to, col2, note, event_count
+FROM versions
+"""
+
+LATE_ARRIVALS_BY_HOUR = """
+SELECT time_bucket(INTERVAL 1 HOUR, arrival_time) AS arrival_hour, count(*) AS arrived_rows,
+       count(*) FILTER (WHERE epoch_us(arrival_time) - epoch_us(event_time) > 86400000000) AS late_rows,
+       max(epoch_us(arrival_time) - epoch_us(event_time)) / 1000000 AS longest_delay_seconds
+FROM source_arrivals GROUP BY 1
+"""
+
+DAILY_CHANNEL_TOTALS = """
+WITH rows AS (SELECT DISTINCT * FROM source_left)
+SELECT (loaded_at AT TIME ZONE 'UTC')::DATE AS load_date, lower(trim(tag, ' ')) AS channel, count(*) AS row_count,
+       count(DISTINCT col1) AS key_count, sum(col2)::DECIMAL(38,0) AS total_col2
+FROM rows
+WHERE col1 IS NOT NULL AND col2 IS NOT NULL AND lower(trim(tag, ' ')) IN ('web','store','partner','api','batch')
+GROUP BY 1, 2
+"""
+
+FAILED_RUN_SPELLS = """
+WITH runs AS (
+  SELECT pipeline_id, run_id, min(started_at) AS started_at, bool_or(step_status = 'failed') AS run_failed
+  FROM rule_history GROUP BY ALL),
+placed AS (
+  SELECT *, lead(started_at) OVER w AS next_start, count(*) FILTER (WHERE NOT run_failed) OVER w AS spell
+  FROM runs WINDOW w AS (PARTITION BY pipeline_id ORDER BY started_at, run_id)),
+broken AS (
+  SELECT DISTINCT pipeline_id, spell, rule_name FROM rule_history JOIN placed USING (pipeline_id, run_id)
+  WHERE run_failed AND step_status = 'failed' AND action = 'expect_or_fail' AND failed > 0 AND rule_name IS NOT NULL),
+names AS (SELECT pipeline_id, spell, list(rule_name ORDER BY rule_name) AS broken_rules FROM broken GROUP BY ALL)
+SELECT pipeline_id, arg_min(run_id, (started_at, run_id)) AS first_run_id, min(started_at) AS failed_from,
+       first(next_start ORDER BY started_at DESC, run_id DESC) AS recovered_at, count(*) AS failed_runs,
+       coalesce(any_value(broken_rules), []) AS broken_rules
+FROM placed LEFT JOIN names USING (pipeline_id, spell) WHERE run_failed GROUP BY pipeline_id, spell
+"""
+
+PIPELINE_RULE_TRENDS = """
+WITH by_pipeline AS (
+  SELECT rule_name, date_trunc('month', started_at AT TIME ZONE 'UTC')::DATE AS month, pipeline_id,
+         sum(passed + failed) AS checked, sum(failed) AS failed
+  FROM (SELECT DISTINCT * FROM rule_history) WHERE passed IS NOT NULL AND failed IS NOT NULL
+  GROUP BY ALL HAVING sum(passed + failed) > 0)
+SELECT rule_name, month, count(*) AS pipeline_count, sum(checked) AS checked_rows, sum(failed) AS failed_rows,
+       sum(failed) / sum(checked) AS failed_share, min(failed / checked) AS lowest_share, max(failed / checked) AS highest_share
+FROM by_pipeline GROUP BY rule_name, month
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stepline.jobs.common import ARRIVALS, LEFT, RIGHT, open_workspace
@@ -9,6 +11,8 @@ from stepline.jobs.rulesets import LEFT_CLEANING_FLAGS, LEFT_CLEANING_RULES
 from stepline.operators import keys, quality, transforms
 from stepline.operators.quality import EXPECT, EXPECT_OR_DROP, EXPECT_OR_FAIL, Rule, RuleViolation
 from stepline.targets import publish_stored
+from stepline.targets.quarantine import publish_with_quarantine, release_quarantined_rows as release_rows
+from stepline.workspace import Workspace
 
 
 def expect_warn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +64,30 @@ def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_flags(ws.table(LEFT), LEFT_CLEANING_RULES, LEFT_CLEANING_FLAGS)
 
 
-def quarantine_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+CLEAN, CLEAN_ASIDE = "main.silver.left_clean", "main.quarantine.left_clean"
+
+
+def left_with_quarantine(spark: SparkSession, data_dir: str) -> Workspace:
     """Publish the clean rows of source_left and store the dropped rows, with the rules they broke, aside."""
     ws = open_workspace(spark, data_dir)
-    src = ws.table(LEFT)
-    publish_stored(ws, src, "main.silver.left_clean", "table", LEFT_CLEANING_RULES)
-    quarantine = quality.quarantined_rows(src, LEFT_CLEANING_RULES)
-    publish_stored(ws, quarantine, "main.quarantine.left_clean", "table")
-    return ws.table("main.quarantine.left_clean")
+    result = publish_with_quarantine(ws, ws.table(LEFT), CLEAN, CLEAN_ASIDE, LEFT_CLEANING_RULES)
+    if not result.published:
+        raise RuntimeError(result.error)
+    return ws
+
+
+def quarantine_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of source_left that its cleaning rules drop, with the names of the rules they broke."""
+    return left_with_quarantine(spark, data_dir).table(CLEAN_ASIDE)
+
+
+def release_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows of source_left after rows without a tag, which were set aside by mistake, were let in."""
+    ws = left_with_quarantine(spark, data_dir)
+    corrected = "tag IS NULL OR lower(trim(tag)) IN ('web','store','partner','api','batch')"
+    rules = [replace(r, condition=corrected) if r.name == "known tag" else r for r in LEFT_CLEANING_RULES]
+    release_rows(ws, CLEAN, CLEAN_ASIDE, rules)
+    return ws.table(CLEAN)
 
 
 def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from stepline.plans.config import CONFIG_SCHEMA
 from stepline.plans.runner import PipelineRunner
 from stepline.sources import describe_columns, overwrite_table, table_comment
 from stepline.targets import publish, publish_stored
+from stepline.targets.retention import remove_old_versions as remove_replaced
 
 
 def temp_view_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,16 @@ def table_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.table(name)
 
 
+def remove_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish source_left three times under stricter rules, then free the space of the first two versions."""
+    ws = open_workspace(spark, data_dir)
+    publish_stored(ws, ws.table(RIGHT), "main.silver.right_kept")
+    for rules in ([], ["col2 IS NOT NULL"], ["col2 >= 0"]):
+        publish_stored(ws, ws.table(LEFT), "main.silver.left_kept", rules=[Rule(r, r, EXPECT_OR_DROP) for r in rules])
+    remove_replaced(ws)
+    return ws.table("main.silver.left_kept")
+
+
 def declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store source_right under a declared schema: reordered, col2 widened to BIGINT, with comments."""
     ws = open_workspace(spark, data_dir)

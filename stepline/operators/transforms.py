@@ -94,9 +94,12 @@ def key_counts(df: DataFrame, keys: str | Iterable[str] | None) -> DataFrame:
 def keep_matching_keys(df1: DataFrame, df2: DataFrame, key: str) -> DataFrame:
     """Rows of ``df1`` whose ``key`` equals the key of at least one ``df2`` row.
 
-    A left semi join: how often a key repeats in ``df2`` does not matter, and NULL
-    keys never match.  Both sides go straight from the exchange into the join, so
-    adaptive execution can split a hot key across tasks.
+    A left semi join: how often a key repeats in ``df2`` does not matter, and NULL keys never
+    match.  A key may be hot on either side.  Repeats in ``df2`` are removed per group of its
+    partitions, which leaves a few rows of any key.  That grouping is not the join's, so both
+    sides are exchanged for the join itself, and adaptive execution can split a hot key of
+    ``df1`` across tasks.
     """
-    keys = df2.select(F.col(key)).where(F.col(key).isNotNull())
+    part = F.pmod(F.spark_partition_id(), F.lit(8)).alias("part")
+    keys = df2.where(F.col(key).isNotNull()).select(F.col(key), part).distinct().select(key)
     return df1.join(keys, on=key, how="left_semi")

@@ -72,12 +72,14 @@ def describe_columns(spark: SparkSession, identifier: str) -> list[dict]:
     ]
 
 
-def table_comment(spark: SparkSession, identifier: str) -> str | None:
+def described(spark: SparkSession, identifier: str, entry: str) -> str | None:
+    """One entry of what the catalog says about a table, such as its Comment or Location."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {identifier}").collect()
-    for row in rows:
-        if row.col_name == "Comment":
-            return row.data_type
-    return None
+    return next((row.data_type for row in rows if row.col_name == entry), None)
+
+
+def table_comment(spark: SparkSession, identifier: str) -> str | None:
+    return described(spark, identifier, "Comment")
 
 
 def table_properties(spark: SparkSession, identifier: str) -> dict[str, str]:

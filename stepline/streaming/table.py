@@ -3,7 +3,7 @@
 A ``table`` target whose function returns a streaming DataFrame is fed one micro-batch at a
 time.  Each batch is written once, with the rules counted on the way; rows that break a drop
 rule are left out or set aside in a side table.  The batch's rows in both tables and its rule
-counts then become valid together (see :mod:`stepline.streaming.commits`).  All rules see
+counts then become valid together (see :mod:`stepline.targets.commits`).  All rules see
 every row, so a drop can never hide a broken fail rule; that stops the stream, and nothing of
 the batch counts.
 
@@ -22,20 +22,25 @@ from pyspark.sql import types as T
 from stepline import files
 from stepline.operators import quality, schema as schema_ops
 from stepline.operators.quality import Rule, RuleResult
-from stepline.streaming.commits import Commit, CommitLog, PartTable, fresh_batch_folder, run_stream
+from stepline.targets.commits import (
+    BATCH,
+    BY_BATCH,
+    DROPPED,
+    KEPT,
+    OUTCOME,
+    Commit,
+    CommitLog,
+    PartTable,
+    fresh_batch_folder,
+    parts_name,
+    run_stream,
+)
 from stepline.targets.publishing import FAILED, PUBLISHED, StepResult, check_target, counted_or_aggregated
 from stepline.workspace import Workspace
 
-BATCH, OUTCOME = "stepline_batch", "stepline_outcome"
-KEPT, DROPPED = "kept", "dropped"
 BROKEN_RULES = "broken_rules"
 
 
-def parts_name(name: str) -> str:
-    """The table that holds the files which the view ``name`` shows."""
-    return f"{name}_parts"
-
-
 def stream_rule_batches(ws: Workspace, name: str) -> DataFrame:
     """Rule counts of a streaming target per committed micro-batch.
 
@@ -84,12 +89,11 @@ def append_stream_to_table(
     required = schema_ops.not_null_columns(declared)
     columns = [F.col(f"`{c}`") for c in stream.columns] if declared is None else schema_ops.declared_columns(stream.schema, declared)
     schema = stream.select(*columns).schema
-    by_batch = T.StructType([T.StructField(BATCH, T.LongType())])
-    target = PartTable(parts_name(name), schema, by_batch, name, comment)
+    target = PartTable(parts_name(name), schema, BY_BATCH, name, comment)
     tables = [target]
     if quarantine is not None:
         with_rules = T.StructType([*schema.fields, T.StructField(BROKEN_RULES, T.ArrayType(T.StringType()))])
-        tables.append(PartTable(parts_name(quarantine), with_rules, by_batch, quarantine))
+        tables.append(PartTable(parts_name(quarantine), with_rules, BY_BATCH, quarantine))
 
     def write_batch(batch: DataFrame, batch_id: int, last: Commit | None) -> Commit:
         flagged = quality.with_rule_flags(batch, rules, flags)

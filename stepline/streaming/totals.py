@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stepline.operators.transforms import key_counts, key_list
-from stepline.streaming.commits import Commit, PartTable, fresh_batch_folder, run_stream
-from stepline.streaming.table import BATCH, parts_name
+from stepline.targets.commits import BATCH, Commit, PartTable, fresh_batch_folder, parts_name, run_stream
 from stepline.workspace import Workspace
 
 BUCKET = "stepline_bucket"

@@ -1,13 +1,13 @@
-"""Streaming targets whose tables and rule counts change together, once per micro-batch.
+"""Targets of several tables that change together, one batch at a time.
 
-Every micro-batch writes its files to a fresh folder.  One small commit record then names
-these files, the partitions they make up and the counts of the batch's rules.  Writing the
-record is the one step that decides whether the batch counts.
+Every batch writes its files to a fresh folder.  One small commit record then names these
+files, the partitions they make up and the counts of the batch's rules.  Writing the record
+is the one step that decides whether the batch counts.
 
 The catalog follows the records: the files become partitions of a table of their own, and
 readers use views of that table.  After a stop at any point, the next run brings the
-catalog up to the last record, and Spark hands over the batch that has no end in its
-checkpoint again.  If that batch has a record, nothing is written twice.
+catalog up to the last record.  A stream also hands over again the micro-batch that has no
+end in its checkpoint; if that one has a record, nothing is written twice.
 """
 
 from __future__ import annotations
@@ -33,17 +33,29 @@ RECORD_SCHEMA = (
 
 
 UP_TO = "stepline.up_to_batch"
+BATCH, OUTCOME = "stepline_batch", "stepline_outcome"
+KEPT, DROPPED = "kept", "dropped"
+BY_BATCH = T.StructType([T.StructField(BATCH, T.LongType())])
+
+
+def parts_name(name: str) -> str:
+    """The table that holds the files which the view ``name`` shows."""
+    return f"{name}_parts"
 
 
 @dataclass
 class Commit:
-    """What one micro-batch changed.  A part is a table's name, partition values and folder."""
+    """What one batch changed.  A part is a table's name, partition values and folder.
+
+    ``shown`` has the first and last batch whose rows a table shows; it shows all if it is not there.
+    """
 
     batch_id: int
     parts: list[tuple[str, dict[str, int | str], str]] = field(default_factory=list)
     rules: list[dict] = field(default_factory=list)
     total_rows: int = 0
     buckets: int = 0
+    shown: dict[str, tuple[int, int]] = field(default_factory=dict)
 
 
 class CommitLog:
@@ -112,15 +124,16 @@ class PartTable:
         location = sql_string(f"{ws.target_folder(self.name)}/unused")
         ws.spark.sql(f"CREATE TABLE {ident} ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION {location}")
 
-    def publish_view(self, ws: Workspace) -> None:
+    def publish_view(self, ws: Workspace, batches: tuple[int, int] | None = None) -> None:
         if self.view is None:
             return
+        condition = " WHERE {} BETWEEN {} AND {}".format(BATCH, *batches) if batches else ""
         ws.ensure_database(self.view)
         notes = {f.name: f.metadata.get("comment") for f in self.columns}
         shown = ", ".join(quote_identifier(c) + (f" COMMENT {sql_string(n)}" if n else "") for c, n in notes.items())
         ws.spark.sql(
             f"CREATE OR REPLACE VIEW {ws.names.table(self.view)} ({shown}) COMMENT {sql_string(self.comment or '')} "
-            f"AS SELECT {', '.join(map(quote_identifier, notes))} FROM {ws.names.table(self.name)}"
+            f"AS SELECT {', '.join(map(quote_identifier, notes))} FROM {ws.names.table(self.name)}{condition}"
         )
 
     def read(self, ws: Workspace) -> DataFrame:
@@ -168,6 +181,7 @@ def fresh_batch_folder(ws: Workspace, name: str, batch_id: int) -> str:
 
 def open_tables(ws: Workspace, log: CommitLog, tables: Sequence[PartTable]) -> None:
     """Bring the catalog up to the last commit record, from nothing if need be."""
+    last = log.last() or Commit(-1)
     if any(t.missing(ws) for t in tables):
         for table in tables:
             table.create(ws)
@@ -175,12 +189,11 @@ def open_tables(ws: Workspace, log: CommitLog, tables: Sequence[PartTable]) -> N
         for batch_id in log.batch_ids():
             for name, values, folder in log.find(batch_id).parts:
                 current[name, partition_clause(values)] = (name, values, folder)
-        last = log.last() or Commit(-1)
         show_commit(ws, tables, Commit(last.batch_id, list(current.values())))
-    elif (last := log.last()) is not None and any(shown_up_to(ws, t) < last.batch_id for t in tables):
+    elif any(shown_up_to(ws, t) < last.batch_id for t in tables):
         show_commit(ws, tables, last)
     for table in tables:
-        table.publish_view(ws)
+        table.publish_view(ws, last.shown.get(table.name))
 
 
 def run_stream(

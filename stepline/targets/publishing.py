@@ -140,6 +140,7 @@ def point_table(
     prop_sql = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items())
     spark.sql(f"ALTER TABLE {ident} SET TBLPROPERTIES ({prop_sql})")
     spark.catalog.refreshTable(ident)
+    ws.published.setdefault(name.lower(), []).append(location)
     return ident
 
 

@@ -4,7 +4,8 @@ A :class:`Workspace` bundles the caller's ``SparkSession``, a root folder on
 shared storage for target files and stream checkpoints, and a
 :class:`~stepline.naming.NameMap` from config names to Spark identifiers.  It
 also records which config names are *base tables*: tables that exist before a
-pipeline runs and that any step may read.
+pipeline runs and that any step may read.  ``published`` lists the folders that this
+workspace has pointed each stored target at, the oldest first.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import threading
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stepline import files
@@ -67,6 +69,7 @@ class Workspace:
     root: str
     names: NameMap = field(default_factory=NameMap)
     base_tables: dict[str, str] = field(default_factory=dict)
+    published: dict[str, list[str]] = field(default_factory=dict)
     _pending: dict[str, tuple[str, str, bool]] = field(default_factory=dict, repr=False)
     _lock: threading.RLock = field(default_factory=threading.RLock, repr=False)
 
@@ -124,6 +127,24 @@ class Workspace:
                 self._register_declared(key)
             return self.base_tables.get(key)
 
+    def catalog_table(self, name: str) -> str | None:
+        """The Spark identifier of a table that the catalog holds under this very name, or None.
+
+        Missing parts of the name are the session's current ones.  Temporary views do not
+        count, as another pipeline may have left them.
+        """
+        parts = name.split(".")
+        if len(parts) > 3 or "" in parts:
+            return None
+        defaults = [self.spark.catalog.currentCatalog(), self.spark.catalog.currentDatabase()]
+        catalog, database, table = [*defaults[: 3 - len(parts)], *parts]
+        catalog = self.names.catalogs.get(catalog.lower(), catalog)
+        ident = ".".join(map(quote_identifier, (catalog, database, table)))
+        try:
+            return ident if self.spark.catalog.tableExists(ident) else None
+        except AnalysisException:
+            return None
+
     def _register_declared(self, key: str) -> None:
         declared, path, streamable = self._pending.pop(key)
         shared_key = (id(self.spark), path, streamable)

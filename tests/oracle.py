@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("source_left", "source_right", "source_arrivals", "pipeline_config", "registered_functions")
+TABLES = ("source_left", "source_right", "source_arrivals", "pipeline_config", "registered_functions", "rule_history")
 
 
 def duck(data_dir: str):

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from stepline.jobs import configs, feeds, reference_sql as sql, rules, streams, targets
+from stepline.jobs import configs, feeds, reference_sql as sql, reports, rules, streams, targets
 from tests.oracle import assert_same
 
 CASES = [
@@ -56,6 +56,13 @@ CASES = [
     (streams.stream_key_counts, sql.STREAM_KEY_COUNTS),
     (streams.stream_rule_metrics, sql.STREAM_RULE_METRICS),
     (streams.stream_hourly_totals, sql.STREAM_HOURLY_TOTALS),
+    (rules.release_quarantined_rows, sql.RELEASE_QUARANTINED_ROWS),
+    (targets.remove_old_versions, sql.REMOVE_OLD_VERSIONS),
+    (reports.arrivals_history, sql.ARRIVALS_HISTORY),
+    (reports.late_arrivals_by_hour, sql.LATE_ARRIVALS_BY_HOUR),
+    (reports.daily_channel_totals, sql.DAILY_CHANNEL_TOTALS),
+    (reports.failed_run_spells, sql.FAILED_RUN_SPELLS),
+    (reports.pipeline_rule_trends, sql.PIPELINE_RULE_TRENDS),
 ]
 
 DATASETS = ["sf0.01", "odd"]

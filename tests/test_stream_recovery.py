@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepline.operators.quality import EXPECT, EXPECT_OR_DROP, Rule
-from stepline.streaming import commits
+from stepline.targets import commits
 from stepline.streaming import append_stream_to_table, maintain_hourly_totals, maintain_key_counts, stream_rule_totals
 from stepline.targets import TargetRejected, publish_stored
 from stepline.workspace import Workspace
@@ -106,7 +106,7 @@ def test_totals_are_exact_after_the_process_is_killed(spark, tmp_path):
         import os
         from pyspark.sql import SparkSession
         from stepline.naming import NameMap
-        from stepline.streaming import commits
+        from stepline.targets import commits
         from stepline.workspace import Workspace
         from tests import test_stream_recovery as t
 
@@ -164,7 +164,7 @@ def test_a_stop_does_not_count_records_twice(spark, monkeypatch):
 
 def test_a_small_batch_rewrites_only_its_own_buckets(spark):
     ws = landed(spark, [])
-    maintain_key_counts(ws, stream(ws), "col1", "main.g.keys")
+    maintain_key_counts(ws, stream(ws), "col1", "main.g.keys", buckets=256)
     folder = ws.spark.read.table(ws.base_table("main.landing.feed")).inputFiles()[0].rsplit("/", 1)[0]
     spark.createDataFrame([(3, 1, None, T0)], SCHEMA).coalesce(1).write.mode("append").parquet(folder)
     maintain_key_counts(ws, stream(ws), "col1", "main.g.keys")
