@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepline.llm.storage import stored
@@ -60,6 +60,8 @@ class LanguageModel:
         """Count the n-grams of the labelled rows (columns text and label) in Spark."""
         rows = stored(training_rows(documents), "language-training")
         languages = [r.label for r in rows.select("label").distinct().orderBy("label").collect()]
+        if not languages:
+            return cls([], np.zeros((len(ORDERS), CELLS, 0), np.float32))
         width = len(ORDERS) * CELLS
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +114,16 @@ class LanguageModel:
         bounds = np.searchsorted(starts, offsets)
         return spans[lettered], np.concatenate([[0], np.cumsum(lettered)])[bounds]
 
+    def shares_by_slice(
+        self, batch: pa.RecordBatch, text: str | int, lettered: str | int
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Parts of the batch with the mixture of languages of their texts; zeros where there is no letter."""
+        for at, to in text_slices(batch.column(text), 1 << 19):
+            part = batch.slice(at, to - at)
+            shares = self.shares(*self.span_scores(*utf8(part.column(text))))
+            shares[~part.column(lettered).to_numpy(zero_copy_only=False)] = 0
+            yield part, shares
+
     def shares(self, spans: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The mixture of languages of each text; zeros for a text without letters."""
         counts = np.diff(bounds)
@@ -148,23 +160,26 @@ class LanguageModel:
         return found
 
 
+def has_letter(text: str = "text") -> Column:
+    """Whether a text has a letter of any script.  The model sees bytes, which cannot tell one from an emoji or a long dash."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id") -> DataFrame:
     """The language set, shares and main language of every whole text.
 
     Returns the id, lang_pred (the language with the largest share), score (that share)
     and languages (the shares of the chosen set, largest first).  NULL texts and texts
-    without a letter of any script give ``und``, 0 and no languages.  Ties go to the first language in
-    alphabetical order.  Repeated rows give repeated results.
+    without a letter of any script give ``und``, 0 and no languages, and so does every text
+    if the model learnt no language.  Ties go to the first language in alphabetical order.
+    Repeated rows give repeated results.
     """
     broadcast = documents.sparkSession.sparkContext.broadcast((model.languages, model.tables))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = LanguageModel(*broadcast.value)
         for batch in batches:
-            for at, to in text_slices(batch.column("text"), 1 << 19):
-                part = batch.slice(at, to - at)
-                shares = own.shares(*own.span_scores(*utf8(part.column("text"))))
-                shares[~part.column("lettered").to_numpy(zero_copy_only=False)] = 0
+            for part, shares in own.shares_by_slice(batch, "text", "lettered"):
                 best = shares.argmax(axis=1)
                 known = shares.sum(axis=1) > 0
                 sets = [
@@ -182,6 +197,27 @@ def identify(documents: DataFrame, model: LanguageModel, id_column: str = "doc_i
                 )
 
     columns = f"`{id_column}` long, lang_pred string, score double, languages array<struct<lang: string, share: double>>"
-    # The model sees bytes, which cannot tell a letter from an emoji or a long dash.
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return documents.select(id_column, "text", lettered).mapInArrow(predict, columns)
+    if not model.languages:
+        return documents.select(id_column, F.lit("und"), F.lit(0.0), F.array().cast("array<struct<lang: string, share: double>>")).toDF(
+            id_column, "lang_pred", "score", "languages"
+        )
+    return documents.select(id_column, "text", has_letter().alias("lettered")).mapInArrow(predict, columns)
+
+
+def in_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents, with all their columns, whose language :func:`identify` can tell.
+
+    A model that learnt no language cannot judge, and keeps every text with a letter.
+    """
+    if not model.languages:
+        return documents.where(has_letter())
+    broadcast = documents.sparkSession.sparkContext.broadcast((model.languages, model.tables))
+    text = documents.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = LanguageModel(*broadcast.value)
+        for batch in batches:
+            for part, shares in own.shares_by_slice(batch, text, batch.num_columns - 1):
+                yield part.select(range(part.num_columns - 1)).filter(pa.array(shares.sum(axis=1) > 0))
+
+    return documents.select("*", has_letter()).mapInArrow(kept, documents.schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepline.llm.storage import stored
-from stepline.llm.subwords import SubwordEncoder, encoded_documents
+from stepline.llm.subwords import SubwordEncoder
 from stepline.llm.text import text_slices
 
 SEQUENCE_TOKENS = 1024
@@ -103,22 +103,17 @@ def token_pieces(
         for batch in batches:
             for at, to in text_slices(batch.column("text")):
                 part = batch.slice(at, to - at)
-                rows = []
-                for doc, ids in zip(
-                    part.column("doc_id").to_pylist(),
-                    encoded_documents(part.column("text"), encoder, END_ID),
-                    strict=True,
-                ):
-                    first = len(ids) % room or room
-                    cuts = [0, *range(first, len(ids) + 1, room)]
-                    rows += [
-                        (doc, i, a, b - a, zlib.crc32(ids[a:b]))
-                        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
-                    ]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                ids, bounds = encoder.encode(part.column("text"), END_ID)
+                sizes = np.diff(bounds)
+                pieces = -(-sizes // room)
+                document = np.repeat(np.arange(len(sizes)), pieces)
+                piece = np.arange(len(document)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                end = sizes[document] - (pieces[document] - 1 - piece) * room
+                start = np.where(piece == 0, 0, end - room)
+                cuts = zip((bounds[document] + start).tolist(), (bounds[document] + end).tolist(), strict=True)
+                sums = np.fromiter((zlib.crc32(ids[a:b]) for a, b in cuts), np.int64, len(document))
+                columns = [part.column("doc_id").take(pa.array(document)), *map(pa.array, (piece.astype(np.int32), start, end - start, sums))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(cut, PIECE_COLUMNS)
@@ -144,7 +139,8 @@ def packed_pieces(
         number = int(group["dealt"].iloc[0])
         return group.drop(columns="dealt").assign(sequence_id=number + groups * sequence, offset=offset)
 
-    dealt = short.withColumn("dealt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    place = F.xxhash64("doc_id", "start", "ids_crc32", F.monotonically_increasing_id())
+    dealt = short.withColumn("dealt", F.pmod(place, F.lit(groups)))
     full = pieces.where(F.col("length") == room).select(
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )

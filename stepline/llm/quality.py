@@ -137,10 +137,16 @@ def pooled_slice(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
 
 
 class Network:
-    """Two layers, trained by Adam on the log loss; a held-back fifth sets the temperature."""
+    """Two layers, trained by Adam on the log loss; a held-back fifth sets the temperature.
+
+    Without any label the probability is one half for every text.
+    """
 
     def __init__(self, inputs: np.ndarray, labels: np.ndarray, epochs: int = 60, seed: int = 11):
         draw = np.random.default_rng(seed)
+        self.layers: list[np.ndarray] = []
+        if not len(inputs):
+            return
         self.centre, self.scale = inputs.mean(axis=0), inputs.std(axis=0) + 1e-6
         x, y = (inputs - self.centre) / self.scale, labels.astype(np.float64)
         self.layers = [
@@ -182,6 +188,8 @@ class Network:
         return [x.T @ back + 1e-4 * a, back.sum(axis=0), hidden.T @ off + 1e-4 * c, off.sum(keepdims=True)]
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
+        if not self.layers:
+            return np.full(len(inputs), 0.5)
         raw = self.logits((inputs - self.centre) / self.scale) / self.temperature
         return 1 / (1 + np.exp(-np.clip(raw, -40, 40)))
 
@@ -219,8 +227,8 @@ class QualityModel:
 def scored(documents: DataFrame, model: QualityModel, id_column: str = "doc_id") -> DataFrame:
     """The id, score (calibrated probability of label 1) and predicted label of every whole text.
 
-    NULL, empty and markless texts all get the score of an all-zero document vector.
-    Repeated rows give repeated results, and an empty table gives none.
+    NULL, empty and markless texts all get the score of an all-zero document vector.  A model
+    that was given no label scores every text 0.5, which counts as label 1.  Repeated rows give repeated results, and an empty table gives none.
     """
     model = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -233,3 +241,16 @@ def scored(documents: DataFrame, model: QualityModel, id_column: str = "doc_id")
             )
 
     return documents.select(id_column, "text").mapInArrow(score, f"`{id_column}` long, score double, predicted int")
+
+
+def of_good_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents, with all their columns, that :func:`scored` predicts to have label 1."""
+    model = documents.sparkSession.sparkContext.broadcast(model)
+    text = documents.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = model.value.network.probabilities(pooled(batch.column(text), model.value.vectors))
+            yield batch.filter(pa.array(found >= 0.5))
+
+    return documents.mapInArrow(kept, documents.schema)

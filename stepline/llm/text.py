@@ -110,7 +110,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE)
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODE) -> np.ndarray:
     """64-bit hashes of the given pieces of the data (sorted, apart from each other, none empty)."""
     out = np.empty(len(starts), np.uint64)
     at = 0
@@ -119,7 +119,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         lengths = ends[at:to] - starts[at:to]
         own = np.cumsum(lengths) - lengths
         place = np.arange(own[-1] + lengths[-1]) - np.repeat(own, lengths)
-        part = BYTE_CODE[data[place + np.repeat(starts[at:to], lengths)]]
+        part = codes[data[place + np.repeat(starts[at:to], lengths)]]
         part *= _Powers.upto(int(lengths.max()))[place]
         out[at:to] = np.add.reduceat(part, own)
         at = to

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stepline.llm.storage import partitions
-from stepline.llm.subwords import SubwordEncoder, encoded_documents
+from stepline.llm.subwords import SubwordEncoder
 from stepline.llm.text import text_slices
 
 END_ID = 2
@@ -55,22 +55,18 @@ def write_tokens(
         for batch in batches:
             for at, to in text_slices(batch.column("text")):
                 part = batch.slice(at, to - at)
-                ids = encoded_documents(part.column("text"), encoder, end_id)
-                sizes = np.array([len(x) for x in ids], np.int64)
-                ends = np.cumsum(sizes)
+                ids, bounds = encoder.encode(part.column("text"), end_id)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
-                        pa.array(np.full(len(ids), block, np.int32)),
-                        pa.array(start + ends - sizes),
-                        pa.array(sizes),
-                        pa.ListArray.from_arrays(
-                            np.concatenate([[0], ends]).astype(np.int32), np.concatenate(ids).view(np.int32)
-                        ),
+                        pa.array(np.full(to - at, block, np.int32)),
+                        pa.array(start + bounds[:-1]),
+                        pa.array(np.diff(bounds)),
+                        pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32)),
                     ],
                     ["doc_id", "block", "start_in_block", "n_tokens", "tokens"],
                 )
-                start += int(ends[-1])
+                start += len(ids)
 
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     ordered = rows.repartitionByRange(partitions(documents.sparkSession), "doc_id").sortWithinPartitions("doc_id")

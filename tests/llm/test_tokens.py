@@ -2,7 +2,9 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
 from stepline.llm import packing, token_files
@@ -14,20 +16,33 @@ from tests.llm.rows import ODD_TEXTS, prose, table
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+def encoded(encoder, texts):
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()), 2)
+    return [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
 def test_remembered_words_give_the_tokenizers_ids(plain):
-    texts = [t or "" for t in ODD_TEXTS] + [prose(i, 50) for i in range(5)] + ["a\n b", "a \nb", "a\nb c", "x\r\ny"]
-    found = SubwordEncoder(default_tokenizer()).encode(texts * 2)
-    assert [[*ids.tolist(), 2] for ids in found] == [plain(t) for t in texts * 2]
+    texts = ODD_TEXTS + [prose(i, 50) for i in range(5)] + ["a\n b", "a \nb", "a\nb c", "x\r\ny", "!!\x1c!! \x1f a", " <|endoftext|>\n<|endoftext|> b"]
+    texts += ["a\u00a0 b", "a \u2003\u3000b\u2028", "word" * 9 + "A " + "word" * 9 + "a", " " * 40 + "\n", " " * 41, None]
+    for remembered in (10, 200_000):
+        encoder = SubwordEncoder(default_tokenizer(), remembered)
+        for _ in range(2):
+            assert encoded(encoder, texts) == [plain(t) for t in texts]
+    assert encoded(encoder, []) == []
+
+
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.text(st.sampled_from(" \n\t\u00a0\u2009\u0085\u200bab!'s1é漢\x1c<|>")), max_size=4))
+def test_any_mix_of_white_space_is_split_as_the_tokenizer_does(plain, texts):
+    assert encoded(SubwordEncoder.load(default_tokenizer()), texts) == [plain(t) for t in texts]
 
 
 def test_documents_of_the_corpus_are_encoded_alike(spark, sf0001, plain):
     texts = [r.text for r in spark.read.parquet(os.path.join(sf0001, "documents.parquet")).collect()]
-    found = SubwordEncoder(default_tokenizer()).encode([t or "" for t in texts])
-    assert all([*ids.tolist(), 2] == plain(t) for ids, t in zip(found, texts, strict=True))
+    assert encoded(SubwordEncoder(default_tokenizer()), texts) == [plain(t) for t in texts]
 
 
 def test_token_files_round_trip(spark, plain):
