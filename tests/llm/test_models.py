@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stepline.llm.language import LanguageModel, identify
-from stepline.llm.quality import QualityModel, scored
+from stepline.llm.language import LanguageModel, identify, in_known_language
+from stepline.llm.quality import QualityModel, of_good_quality, scored
 from tests.llm.rows import ODD_TEXTS, table
 
 ENGLISH = "the cat and the dog went with others into that house when this rain was there"
@@ -41,3 +41,27 @@ def test_quality_of_unseen_texts(spark):
     assert np.mean([r.predicted == (r.doc_id < 200) for r in found]) > 0.95
     odd = scored(table(spark, ODD_TEXTS), model).collect()
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r.score <= 1 for r in odd)
+
+
+def test_filters_keep_whole_rows(spark):
+    texts = [*sentences(ENGLISH, 30, 9), *ODD_TEXTS, "120 €"]
+    docs = table(spark, texts).withColumn("lettered", F.lit("own column"))
+    labelled = docs.selectExpr("text", "'en' AS label")
+    languages = LanguageModel.train(labelled)
+    known = {r.doc_id for r in identify(docs, languages).where("lang_pred <> 'und'").collect()}
+    found = in_known_language(docs, languages)
+    assert sorted(found.collect(), key=lambda r: r.doc_id) == [r for r in docs.orderBy("doc_id").collect() if r.doc_id in known]
+    scores = QualityModel.train(docs, docs.selectExpr("doc_id", "int(doc_id < 30) AS label"))
+    good = {r.doc_id for r in scored(docs, scores).where("predicted = 1").collect()}
+    found = of_good_quality(docs, scores)
+    assert sorted(found.collect(), key=lambda r: r.doc_id) == [r for r in docs.orderBy("doc_id").collect() if r.doc_id in good]
+
+
+def test_models_without_any_label(spark):
+    docs = table(spark, ["some text", None, "12"])
+    languages = LanguageModel.train(docs.selectExpr("text", "CAST(NULL AS string) AS label"))
+    assert {(r.lang_pred, r.score, len(r.languages)) for r in identify(docs, languages).collect()} == {("und", 0.0, 0)}
+    assert [r.text for r in in_known_language(docs, languages).collect()] == ["some text"]
+    scores = QualityModel.train(docs, docs.selectExpr("doc_id", "CAST(NULL AS int) AS label"))
+    assert {(r.score, r.predicted) for r in scored(docs, scores).collect()} == {(0.5, 1)}
+    assert of_good_quality(docs, scores).count() == 3
