@@ -15,8 +15,6 @@ from stepline.llm.jobs import documents, language_model, quality_model
 from stepline.llm.storage import stored
 from stepline.llm.subwords import default_tokenizer
 
-NO_LANGUAGE = "und"
-
 
 def with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row without a doc_id one of its own, above all that documents and labels use."""
@@ -33,14 +31,12 @@ def with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def of_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: NULL texts and texts without a letter."""
     docs = with_ids(spark, docs, sf_dir)
-    found = stored(language.identify(docs, language_model(docs)).select("doc_id", "lang_pred"), "languages")
-    return docs.join(found.where(found.lang_pred != NO_LANGUAGE).select("doc_id"), "doc_id", "left_semi")
+    return language.in_known_language(docs, language_model(docs))
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose quality score is below one half."""
-    found = stored(quality.scored(docs, quality_model(spark, docs, sf_dir)), "quality-scores")
-    return docs.join(found.where("predicted = 1").select("doc_id"), "doc_id", "left_semi")
+    return quality.of_good_quality(docs, quality_model(spark, docs, sf_dir))
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
