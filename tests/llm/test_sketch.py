@@ -60,3 +60,13 @@ def test_one_row_follows_itself_and_an_empty_table_gives_none(spark):
     only = edit_sensitivity(table(spark, ["one two three four five six"])).collect()
     assert [r.near_next for r in only] == [1.0]
     assert edit_sensitivity(table(spark, ["a"]).where("doc_id < 0")).count() == 0
+
+
+def test_repeated_and_missing_ids_give_one_result_each(spark):
+    texts = [prose(i, 40) for i in range(60)] + ODD_TEXTS
+    docs = table(spark, texts).selectExpr("IF(doc_id < 20, NULL, doc_id DIV 4) AS doc_id", "text", "id", "block")
+    docs = docs.union(docs.limit(7))
+    found = edit_sensitivity(docs)
+    assert found.columns[0] == "doc_id" and found.count() == len(texts) + 7
+    expected = sorted((r.doc_id or -1, len(r.text or "")) for r in docs.collect())
+    assert sorted((r.doc_id or -1, r.n_chars) for r in found.collect()) == expected
