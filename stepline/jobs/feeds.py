@@ -154,6 +154,6 @@ def approx_key_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rule_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated failure share of each cleaning rule on source_left, from a bounded sample."""
+    """The share of source_left rows that break each cleaning rule, without publishing anything."""
     ws = open_workspace(spark, data_dir)
     return sketches.failure_shares(ws.table(LEFT), rulesets.LEFT_CLEANING_RULES)

@@ -2,10 +2,10 @@
 
 * distinct keys: a HyperLogLog sketch (``hll_sketch_agg``) -- one global
   aggregate of mergeable sketches, no shuffle of keys;
-* heavy keys: a bounded sample nominates candidates, one more scan counts the
-  candidates exactly; nothing proportional to the number of keys is shuffled;
+* heavy keys: rows are counted per hash bucket of the key, then the keys of the
+  few heavy buckets; nothing proportional to the number of keys is shuffled;
 * distribution of rows per key: exact key counts, then ``percentile_approx``;
-* rule failure shares: rule flags counted on a bounded Bernoulli sample.
+* rule failure shares: one aggregate of rule flags over all rows, nothing written.
 """
 
 from __future__ import annotations

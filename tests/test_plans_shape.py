@@ -47,6 +47,23 @@ def test_hot_key_of_a_key_match_is_split(spark, tmp_path):
         for name, value in before.items():
             spark.conf.set(name, value)
 
+
+def test_repeats_on_the_right_of_a_key_match_go_before_the_join(spark):
+    right = spark.range(0, 50_000, 1, 8).selectExpr("IF(id % 2 = 0, 1, id) AS col1")
+    counted = right.groupBy("col1").count().where("count > 1")
+    assert counted.count() == 1
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        matched = transforms.keep_matching_keys(spark.range(10).selectExpr("id AS col1"), right, "col1")
+        assert sorted(r.col1 for r in matched.collect()) == [1, 3, 5, 7, 9]
+        joined = plan_of(matched).split("SortMergeJoin", 1)[1]
+        # One exchange for each side of the join, and one below that for removing repeats.
+        assert joined.split("Initial Plan")[0].count("Exchange hashpartitioning") == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_top_keys_use_a_bounded_sort_and_a_columnless_count(spark):
     plan = plan_of(keys.top_keys(left(spark), "col1", 20))
     assert "TakeOrderedAndProject(limit=20" in plan
