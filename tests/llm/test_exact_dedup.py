@@ -1,7 +1,7 @@
 import hashlib
 import re
 
-from stepline.llm.exact_dedup import directory, exact_duplicates
+from stepline.llm.exact_dedup import directory, exact_duplicates, settled_in_buckets
 from tests.llm.rows import ODD_TEXTS, prose, table
 
 
@@ -23,6 +23,23 @@ def test_matches_grouping_by_hand(spark):
     assert {tuple(r) for r in rows} == expected(enumerate(texts, 100))
 
 
+def test_crowded_and_split_buckets_give_the_same_groups(spark):
+    texts = ["many  copies"] * 60 + ["many copies", "", None] + [prose(i % 150, 12) for i in range(400)]
+    rows = exact_duplicates(table(spark, texts), capacity=10, crowd=20).collect()
+    assert len(rows) == len(texts)
+    assert {tuple(r)[:5] for r in rows} == expected(enumerate(texts))
+    assert {r.doc_id for r in rows if r.bucket is None} == set(range(61))
+    assert len({r.bucket for r in rows}) > 20
+
+
+def test_texts_meet_only_in_their_bucket(spark):
+    texts = spark.createDataFrame([(1, "a", 5), (2, "a", 5), (3, "b", 5)], "id long, normal string, hash long")
+    slots = spark.createDataFrame([(0, 0)], "slot long, bucket long")
+    found = {r.id: (r.keep_id, r.group_size) for r in settled_in_buckets(texts, slots, 1).collect()}
+    assert found == {1: (1, 2), 2: (1, 2), 3: (3, 1)}  # equal hashes, different bytes
+    assert settled_in_buckets(texts, slots.where("slot > 0"), 1).count() == 0
+
+
 def test_empty_table_gives_no_rows(spark):
     assert exact_duplicates(table(spark, ["a"]).where("doc_id < 0")).count() == 0
 
