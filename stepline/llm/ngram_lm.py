@@ -6,7 +6,8 @@ low bits packed.  A successor is stored relative to its context (context number
 vocabulary plus word number), so one search answers a pair.  Probabilities are
 interpolated with absolute discounting and kept as one byte each.
 
-Levels are cut into shards by word hash.  Spark counts and builds them; workers map the
+Levels are cut into shards by word hash, more of them the more tokens there are, and one
+task builds one shard.  Spark counts and builds them; workers map the
 files into memory, so executors of one machine share the pages and nothing is broadcast.
 """
 
@@ -23,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepline.llm.storage import partitions, shared_folder
+from stepline.llm.storage import partitions, shared_folder, stored
 from stepline.llm.text import sorted_groups, text_slices, utf8, word_hashes
 
 END = np.uint64(0x5BD1E9955BD1E995)
 DISCOUNT = 0.75
 STEP = 0.05  # of log10 between probability codes: 256 codes reach down to 10 ** -12.75
 HELD = 4_000_000
+SHARD_TOKENS = 1 << 23  # training tokens, and so at most as many word pairs, for one task
 
 
 def local_path(folder: str) -> str:
@@ -213,15 +215,18 @@ def train(texts: DataFrame) -> Trie:
     """Count the words and word pairs of all texts (column text) and write the trie."""
     spark = texts.sparkSession
     folder = local_path(shared_folder(spark, "ngram-trie"))
-    bits = max(0, partitions(spark).bit_length() - 1)
-
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         streams = (
             tokens(b.column("text").slice(at, to - at))[0] for b in batches for at, to in text_slices(b.column("text"))
         )
         for key, n in counted(streams):
-            shard = shard_of(key, bits).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(key.view(np.int64)), pa.array(n)], ["shard", "word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    every = texts.select("text").mapInArrow(words, "word long, n long")
+    every = stored(every.groupBy("word").agg(F.sum("n").alias("n")), "ngram-words")
+    counted_tokens = every.agg(F.sum("n")).first()[0] or 0
+    bits = max(partitions(spark).bit_length() - 1, (counted_tokens // SHARD_TOKENS).bit_length())
+    shard = F.shiftrightunsigned("word", 64 - bits).cast("int") if bits else F.lit(0)
 
     def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["shard"]):
@@ -233,13 +238,13 @@ def train(texts: DataFrame) -> Trie:
             row = {"shard": shard, "words": len(n), "tokens": int(n.sum()), "once": int((n == 1).sum())}
             yield pa.RecordBatch.from_pylist([row])
 
-    every = texts.select("text").mapInArrow(words, "shard int, word long, n long")
-    every = every.groupBy("shard", "word").agg(F.sum("n").alias("n"))
-    dealt = every.repartition(1 << bits, "shard").sortWithinPartitions("shard")
+    dealt = every.withColumn("shard", shard).repartitionById(1 << bits, "shard")
     written = dealt.mapInArrow(write_words, "shard long, words long, tokens long, once long").collect()
     sizes = [0] * (1 << bits)
     for r in written:
         sizes[r.shard] = r.words
+    if sum(sizes) >= 1 << 32:
+        raise ValueError("word pairs are packed as two 32-bit numbers, which hold no more than 4,294,967,295 words")
     facts = (folder, bits, sizes, sum(r.tokens for r in written), sum(r.once for r in written))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,7 +289,7 @@ def train(texts: DataFrame) -> Trie:
             yield pa.RecordBatch.from_pylist([{"shard": shard, "pairs": len(key)}])
 
     blobs = texts.select("text").mapInArrow(pairs, "shard int, pairs binary, n binary")
-    dealt = blobs.repartition(1 << bits, "shard").sortWithinPartitions("shard")
+    dealt = blobs.repartitionById(1 << bits, "shard")
     dealt.mapInArrow(write_pairs, "shard long, pairs long").collect()  # every word has a successor, so no shard is left out
     return Trie(*facts)
 

@@ -24,7 +24,9 @@ def words_of(text):
     return [w for w in lowered.translate(dict.fromkeys(range(9, 14), " ")).split(" ") if w] + [None]
 
 
-def test_scores_match_a_model_counted_by_hand(spark):
+@pytest.mark.parametrize("shard_tokens", [ngram_lm.SHARD_TOKENS, 100])
+def test_scores_match_a_model_counted_by_hand(spark, monkeypatch, shard_tokens):
+    monkeypatch.setattr(ngram_lm, "SHARD_TOKENS", shard_tokens)
     texts = [prose(i, 80, 60) for i in range(60)] + ODD_TEXTS
     unseen_texts = [*ODD_TEXTS, "never seen words", prose(99, 50, 60), "w1 new w2"]
     trie = ngram_lm.train(table(spark, texts).select("text"))
