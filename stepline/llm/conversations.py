@@ -7,9 +7,11 @@ is also that of a shorter part of another one is left out before rendering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepline.llm.storage import stored
+
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -38,18 +40,31 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     last = F.count("*").over(Window.partitionBy("conv_id", "single"))
     prefixes = hashed.withColumn("n", last).where("place < n").select(F.col("place").alias("n_turns"), "one", "two")
 
-    shown = F.concat(
-        F.lit(BEGIN), "role", F.lit("\n"), F.regexp_replace("text", r"<\|", "< |"), F.lit(f"{END}\n")
-    )
+    # Only hashes are compared; of the texts, those of single turns alone come along.
     whole = hashed.groupBy("conv_id", "single").agg(
         F.max("place").alias("n_turns"),
         F.max_by("one", "place").alias("one"),
         F.max_by("two", "place").alias("two"),
-        F.array_sort(F.collect_list(F.struct("place", shown.alias("shown")))).alias("parts"),
+        F.max(F.when(F.col("single").isNotNull(), rendered(F.col("role"), F.col("text")))).alias("chat"),
+    )
+    different = whole.groupBy("n_turns", "one", "two").agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"), F.max("chat").alias("chat")
     )
-    kept = whole.join(prefixes.distinct(), ["n_turns", "one", "two"], "left_anti")
-    return (
-        kept.groupBy("n_turns", "one", "two")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"), F.first("parts").alias("parts"))
-        .select("conv_id", "n_turns", "copies", F.array_join("parts.shown", "").alias("chat"))
+    kept = stored(
+        different.join(prefixes.distinct(), ["n_turns", "one", "two"], "left_anti").select(
+            "conv_id", "n_turns", "copies", "chat"
+        ),
+        "kept-conversations",
     )
+    said = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
+    chats = (
+        rows.join(kept.select("conv_id"), "conv_id", "left_semi")
+        .groupBy("conv_id")
+        .agg(F.array_join(F.transform(said, lambda t: rendered(t["role"], t["text"])), "").alias("chat"))
+    )
+    named = kept.drop("chat").join(chats, "conv_id").select("conv_id", "n_turns", "copies", "chat")
+    return named.union(kept.where("conv_id IS NULL"))
+
+
+def rendered(role: Column, text: Column) -> Column:
+    return F.concat(F.lit(BEGIN), role, F.lit("\n"), F.regexp_replace(text, r"<\|", "< |"), F.lit(f"{END}\n"))

@@ -28,3 +28,11 @@ def test_turns_without_a_conversation_and_no_turns(spark):
         (0, 1, 2, f"<|im_start|>user\n{text}<|im_end|>\n") for text in "ab"
     ]
     assert maximal_conversations(rows.where("turn > 5")).count() == 0
+
+
+def test_turn_numbers_that_are_missing_or_repeated_keep_their_order(spark):
+    # Made-up turns: without a number first, then ties by role and text.
+    turns = [(5, 1, "user", "b"), (5, None, "user", "z"), (5, 1, "user", "a"), (5, 1, "assistant", "c"), (None, 3, "user", "z")]
+    found = maximal_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.conv_id, r.n_turns, r.copies) for r in found] == [(5, 4, 1)]
+    assert [part.split("\n")[1][0] for part in found[0].chat.split("<|im_start|>")[1:]] == ["z", "c", "a", "b"]
