@@ -12,7 +12,11 @@ from stepline.functions.registry import current_context, register
 from stepline.operators import transforms
 
 
-@register(sources=("df1", "df2"), description="Tags df1 with foo_column and df2 with bar_column, then unions by name")
+@register(
+    sources=("df1", "df2"),
+    description="Tags df1 with foo_column and df2 with bar_column, then unions by name",
+    constants=("foo", "bar"),
+)
 def dummy_transformation(source_dfs: dict[str, DataFrame], foo, bar) -> DataFrame:
     """Tagged union: ``foo_column`` on df1 rows, ``bar_column`` on df2 rows."""
     return transforms.tagged_union(source_dfs["df1"], source_dfs["df2"], ("foo_column", foo), ("bar_column", bar))
@@ -42,7 +46,7 @@ def stream_table(source_dfs: dict[str, DataFrame], table) -> DataFrame:
     return current_context().read_stream(table)
 
 
-@register(sources=("df",), description="Adds or replaces a constant column")
+@register(sources=("df",), description="Adds or replaces a constant column", constants=("value",))
 def add_constant(source_dfs: dict[str, DataFrame], column_name, value) -> DataFrame:
     """df with ``column_name`` set to ``value``; the JSON type of the value is kept."""
     return transforms.with_literal_column(source_dfs["df"], column_name, value)

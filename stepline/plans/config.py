@@ -8,6 +8,7 @@ nested arrays with ``posexplode`` and never pull config rows to the driver.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -140,6 +141,17 @@ def marked_arguments(kwargs: Column) -> Column:
     return F.when(is_json_object(kwargs), F.from_json(marked, "map<string,string>"))
 
 
+def without_texts(kwargs: Column, names: Iterable[str]) -> Column:
+    """The arguments with an empty text for every plain text given to one of ``names``.
+
+    Arguments that are no JSON object, or hold further objects, stay as they are.
+    """
+    names = "|".join(map(re.escape, names))
+    emptied = F.regexp_replace(kwargs, rf'"({names})"([ \t\r\n]*+:[ \t\r\n]*+)"[^"\\]*+"', '"$1"$2""')
+    nested = F.regexp_replace(kwargs, f'"{STRING}"', "").rlike(r"\{[^{]*+\{")
+    return F.when(is_json_object(kwargs) & ~nested, emptied).otherwise(kwargs)
+
+
 def argument_names(kwargs: Column) -> Column:
     """The names of the arguments, repeated ones too; NULL unless a JSON object."""
     return F.transform(F.map_keys(marked_arguments(kwargs)), lambda name: F.substring(name, 3, 1 << 30))

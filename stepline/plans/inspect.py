@@ -5,10 +5,11 @@ the (lazy) results of earlier steps; Catalyst analysis then yields its output
 schema, whether each rule condition is a valid boolean expression over it,
 and how a declared schema fits.
 
-Pipelines that differ only in names and comments have one *shape*.  Spark reduces the
-config table to its distinct shapes, each is analyzed once, and the answers are joined
-back to the config rows.  So the driver's work follows the variety of the pipelines, not
-their number.
+Pipelines that differ only in names, comments and texts that fill a column have one *shape*.
+Spark reduces the config table to its distinct shapes, and the answers for each are joined
+back to the config rows.  Shapes that begin with the same steps share the analysis of these,
+and a condition is checked once for each output it is put to.  So the driver's work follows
+the variety of the steps and conditions, not the number of pipelines.
 
 Every config row with steps is covered, also where its pipeline_id is NULL or repeated;
 rows that share an id each give their own answers.
@@ -16,7 +17,8 @@ rows that share an id each give their own answers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from pyspark.sql import types as T
 from stepline.functions.registry import REGISTRY, FunctionRegistry, StepContext, step_context
 from stepline.naming import TEMPORARY_VIEW
 from stepline.operators import schema as schema_ops
+from stepline.plans.config import without_texts
 from stepline.plans.graph import with_step_graph
 from stepline.plans.runner import decode_kwargs, step_order
 from stepline.sources import bind_sources
@@ -41,19 +44,52 @@ CONFORMANCE_ROWS = (
 
 
 class StepPlan:
-    """The lazily built output of one step, or why it could not be built."""
+    """The lazily built output of one step, or why it could not be built.
 
-    def __init__(self, index: int, step: dict, df: DataFrame | None, error: str | None):
-        self.index, self.step, self.df, self.error = index, step, df, error
+    Plans with the same ``built`` number share their output.
+    """
+
+    def __init__(self, index: int, step: dict, df: DataFrame | None, error: str | None, built: int = 0):
+        self.index, self.step, self.df, self.error, self.built = index, step, df, error, built
 
     @property
     def target(self) -> dict:
         return (self.step or {}).get("target") or {}
 
 
-def plan_steps(ws: Workspace, row: dict, ranks, registry: FunctionRegistry = REGISTRY) -> Iterator[StepPlan]:
-    """Build every step's DataFrame of one config row, in run order, without running it."""
+class BuiltSteps:
+    """The outputs of steps, found by the steps that ran up to them.
+
+    Config rows that begin with the same steps share them, whatever their rules and later steps.
+    Past ``limit`` outputs all are let go, so memory stays bounded.
+    """
+
+    def __init__(self, limit: int = 2000):
+        self.limit = limit
+        self.numbers = itertools.count(1)
+        self.found: dict[tuple[int, str], tuple] = {}
+
+    def after(self, built: int, step: dict, build: Callable[[dict], tuple]) -> tuple:
+        """``build(step)`` after its number, where ``built`` is the number of the step before (0: none)."""
+        target = step.get("target") or {}
+        seen = [target.get(k) for k in ("fully_qualified_name", "target_type", "schema")]
+        key = (built, repr((step.get("sources"), step.get("transformation"), seen)))
+        if key not in self.found:
+            if len(self.found) >= self.limit:
+                self.found.clear()
+            self.found[key] = (next(self.numbers), *build(step))
+        return self.found[key]
+
+
+def plan_steps(
+    ws: Workspace, row: dict, ranks, registry: FunctionRegistry = REGISTRY, known: BuiltSteps | None = None
+) -> Iterator[StepPlan]:
+    """Build every step's DataFrame of one config row, in run order, without running it.
+
+    Rows planned with the same ``known`` share the outputs of the steps they begin with.
+    """
     spark = ws.spark
+    known = known or BuiltSteps()
     steps = row.get("steps") or []
     datasets: dict[str, DataFrame] = {}
 
@@ -73,12 +109,8 @@ def plan_steps(ws: Workspace, row: dict, ranks, registry: FunctionRegistry = REG
             raise LookupError(f"stream source {name!r} is not a base table")
         return spark.readStream.table(base)
 
-    order = step_order(row, ranks)
-    for i in range(len(steps)):
-        if i not in order:
-            yield StepPlan(i, steps[i], None, "step lies on or after a dependency loop")
-    for i in order:
-        step = steps[i] or {}
+    def build(step: dict) -> tuple[DataFrame | None, DataFrame | None, str | None]:
+        """The step's output, the same as later steps read it, and what went wrong."""
         try:
             tr = step.get("transformation") or {}
             sources = bind_sources(step.get("sources"), resolve)
@@ -86,22 +118,30 @@ def plan_steps(ws: Workspace, row: dict, ranks, registry: FunctionRegistry = REG
                 df = registry.call(tr.get("transformation_id"), sources, decode_kwargs(tr.get("kwargs")))
             df.schema  # forces analysis
         except Exception as exc:
-            yield StepPlan(i, step, None, f"{type(exc).__name__}: {str(exc).splitlines()[0]}")
-            continue
-        name = ((step.get("target") or {}).get("fully_qualified_name"))
-        plan = StepPlan(i, step, df, None)
-        if name is not None:
-            declared, _ = _declared(plan)
-            fits = declared is not None and not schema_ops.schema_mismatches(df.schema, declared)
-            datasets[name.lower()] = schema_ops.apply_declared_schema(df, declared) if fits else df
-        yield plan
+            return None, None, f"{type(exc).__name__}: {str(exc).splitlines()[0]}"
+        declared, _ = _declared(StepPlan(0, step, df, None))
+        fits = declared is not None and not schema_ops.schema_mismatches(df.schema, declared)
+        return df, schema_ops.apply_declared_schema(df, declared) if fits else df, None
+
+    order = step_order(row, ranks)
+    for i in range(len(steps)):
+        if i not in order:
+            yield StepPlan(i, steps[i], None, "step lies on or after a dependency loop")
+    built = 0
+    for i in order:
+        step = steps[i] or {}
+        built, df, published, error = known.after(built, step, build)
+        name = (step.get("target") or {}).get("fully_qualified_name")
+        if published is not None and name is not None:
+            datasets[name.lower()] = published
+        yield StepPlan(i, step, df, error, built)
 
 
-def with_shape(ws: Workspace, config: DataFrame) -> DataFrame:
+def with_shape(ws: Workspace, config: DataFrame, registry: FunctionRegistry = REGISTRY) -> DataFrame:
     """Config rows that have steps, with ``shape_steps`` (steps without their own names) and its hash ``shape``.
 
     A target's name becomes the position of the first step that publishes it; names of
-    base tables and of unknown sources stay.
+    base tables and of unknown sources stay.  Texts that only fill a column become empty.
     """
     targets = F.transform("steps", lambda s: F.lower(s["target"]["fully_qualified_name"]))
 
@@ -109,12 +149,20 @@ def with_shape(ws: Workspace, config: DataFrame) -> DataFrame:
         place = F.array_position(targets, F.lower(name))
         return F.when((place > 0) & ~F.lower(name).isin(ws.base_table_names()), F.concat(F.lit("step "), place)).otherwise(name)
 
+    def typed(transformation: Column) -> Column:
+        kwargs = out = transformation["kwargs"]
+        for function in map(registry.get, registry.ids()):
+            if function.constants:
+                called = transformation["transformation_id"] == function.transformation_id
+                out = F.when(called, without_texts(kwargs, function.constants)).otherwise(out)
+        return transformation.withField("kwargs", out)
+
     def bare(step: Column) -> Column:
         target = step["target"]
         sources = F.transform(
             step["sources"], lambda x: x.withField("fully_qualified_name", renamed(x["fully_qualified_name"]))
         )
-        return step.withField("sources", sources).withField(
+        return step.withField("sources", sources).withField("transformation", typed(step["transformation"])).withField(
             "target",
             target.withField("fully_qualified_name", renamed(target["fully_qualified_name"]))
             .withField("comment", F.lit(None).cast("string"))
@@ -127,9 +175,10 @@ def with_shape(ws: Workspace, config: DataFrame) -> DataFrame:
 
 def _plans(ws: Workspace, shaped: DataFrame, registry: FunctionRegistry) -> Iterator[tuple[str, StepPlan]]:
     shapes = shaped.groupBy("shape").agg(F.first("shape_steps").alias("steps"))
+    known = BuiltSteps()
     for r in with_step_graph(shapes).select("shape", "steps", "run_rank").toLocalIterator():
         row = r.asDict(recursive=True)
-        for p in plan_steps(ws, row, row["run_rank"], registry):
+        for p in plan_steps(ws, row, row["run_rank"], registry, known):
             yield row["shape"], p
 
 
@@ -154,7 +203,7 @@ def _declared(plan: StepPlan) -> tuple[T.StructType | None, str | None]:
 def step_output_schemas(ws: Workspace, config: DataFrame, registry: FunctionRegistry = REGISTRY) -> DataFrame:
     """One row per column each step would publish (declared schema applied where it fits)."""
     out = []
-    shaped = with_shape(ws, config)
+    shaped = with_shape(ws, config, registry)
     for shape, p in _plans(ws, shaped, registry):
         if p.df is None:
             out.append((shape, p.index, None, None, None, None, None, p.error))
@@ -196,13 +245,16 @@ def condition_check(df: DataFrame, condition: str | None) -> tuple[bool, str | N
 def rule_condition_validity(ws: Workspace, config: DataFrame, registry: FunctionRegistry = REGISTRY) -> DataFrame:
     """For every rule: whether its condition can filter its step's output."""
     out = []
-    shaped = with_shape(ws, config)
+    checked: dict[tuple[int, str | None], tuple] = {}
+    shaped = with_shape(ws, config, registry)
     for shape, p in _plans(ws, shaped, registry):
         for j, condition in enumerate(p.target.get("expectations") or []):
             if p.df is None:
                 out.append((shape, p.index, j, None, None, f"step output unknown: {p.error}"))
             else:
-                out.append((shape, p.index, j, *condition_check(p.df, condition)))
+                if (p.built, condition) not in checked:
+                    checked[p.built, condition] = condition_check(p.df, condition)
+                out.append((shape, p.index, j, *checked[p.built, condition]))
     rule = F.col("step.target.expectations")[F.col("rule_index")]
     return _joined_back(ws, shaped, out, RULE_ROWS).select(
         "pipeline_id",
@@ -219,7 +271,7 @@ def rule_condition_validity(ws: Workspace, config: DataFrame, registry: Function
 def declared_schema_conformance(ws: Workspace, config: DataFrame, registry: FunctionRegistry = REGISTRY) -> DataFrame:
     """For stored steps with a declared schema: declared columns missing, extra or of a clashing type."""
     out = []
-    shaped = with_shape(ws, config)
+    shaped = with_shape(ws, config, registry)
     for shape, p in _plans(ws, shaped, registry):
         ddl = p.target.get("schema")
         if p.target.get("target_type") == TEMPORARY_VIEW or ddl is None or not ddl.strip():

@@ -101,3 +101,35 @@ def test_later_steps_see_the_declared_types(spark, ws):
     )
     rows = inspect.step_output_schemas(ws, cfg.withColumn("steps", steps)).where("step_index = 1").collect()
     assert {r.column_name: r.data_type for r in rows} == {"count": "decimal(20,0)", "col1": "bigint"}
+
+
+def labelled(label, rule="label = 'a'"):
+    return [([("main.landing.source_left", "df")], ("add_constant", f'{{"column_name": "label", "value": {label}}}'),
+             ("table", "main.s.labelled", [("expect", "r", rule)]))]
+
+
+def test_texts_that_fill_a_column_make_no_shape_of_their_own(spark, ws):
+    cfg = make_config(spark, [("a", labelled('"a"')), ("b", labelled('"b, \'c\': d"')), ("n", labelled("1")), ("bad", labelled('{"value": "x"}'))])
+    assert inspect.with_shape(ws, cfg).select("shape").distinct().count() == 3
+    types = {r.pipeline_id: r.data_type for r in inspect.step_output_schemas(ws, cfg).where("column_name = 'label' OR error IS NOT NULL").collect()}
+    assert types == {"a": "string", "b": "string", "n": "int", "bad": None}
+
+
+def test_steps_that_pipelines_begin_with_are_built_once(spark, ws):
+    from stepline.functions.registry import FunctionRegistry
+
+    registry, calls = FunctionRegistry(), []
+
+    @registry.register(sources=("df",))
+    def copied(source_dfs, columns):
+        calls.append(columns)
+        return source_dfs["df"].select(*columns)
+
+    def flow(columns, rule):
+        return [([("main.landing.source_left", "df")], ("copied", '{"columns": ["col1", "col2"]}'), ("temporary_view", "v", [("expect", "r", rule)])),
+                ([("v", "df")], ("copied", f'{{"columns": ["{columns}"]}}'), ("table", "main.s.t", [("expect", "r", "col1 > 0")]))]
+
+    cfg = make_config(spark, [("a", flow("col1", "col1 > 0")), ("b", flow("col1", "note > 0")), ("c", flow("col2", "col2 > 0"))])
+    got = {(r.pipeline_id, r.step_index): r.valid for r in inspect.rule_condition_validity(ws, cfg, registry).collect()}
+    assert got == {("a", 0): True, ("a", 1): True, ("b", 0): False, ("b", 1): True, ("c", 0): True, ("c", 1): False}
+    assert sorted(calls) == [["col1"], ["col1", "col2"], ["col2"]]
